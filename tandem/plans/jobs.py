@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tandem.operators.collocation import frequency_collocations, g2_collocations, sort_by_score
 from tandem.operators.cooccurrence import top_neighbors
 from tandem.operators.reports import defended_sentences, leaderboard, preview
-from tandem.session import materialize, new_path
+from tandem.session import materialize, new_path, path_exists
 from tandem.sources.lines import malformed_pairs, parse_entries, parse_pairs, strict_pairs
 from tandem.sources.scored import parse_scored_neighbors, parse_scored_pairs
 from tandem.sources.sinks import write_scored_lines
@@ -38,14 +38,6 @@ log = logging.getLogger(__name__)
 COLLOCATION_ALGORITHMS = ("g_2", "freq")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _check_output(spark: SparkSession, path: str, overwrite: bool) -> str:
     if not overwrite and path_exists(spark, path):
         raise FileExistsError(f"output folder {path} exists; pass overwrite=True to replace it")

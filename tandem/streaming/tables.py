@@ -1,0 +1,75 @@
+"""Result tables that streaming queries update once per micro-batch.
+
+Two layouts, both idempotent under replay of a micro-batch:
+
+* a *changelog* table: each batch writes the rows whose value changed into
+  its own ``batch_id=<n>`` partition, overwriting it when the batch is re-run;
+  the current table is the latest row per key;
+* a *versioned* table: each batch writes a complete new version into
+  ``version=<n>``; readers take the newest complete version.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_changelog(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows as partition ``batch_id``."""
+    batch.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
+
+
+def read_changelog(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The current table: for each key, its values from the latest batch."""
+    log = spark.read.parquet(table)
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    )
+    return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete versions of a versioned table, oldest first."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Write a complete version; re-running the same version replaces it."""
+    df.write.mode("overwrite").parquet(posixpath.join(table, f"version={version}"))
+
+
+def read_version(spark: SparkSession, table: str, version: int | None = None, schema=None) -> DataFrame | None:
+    """Version ``version`` (default the newest complete one), or None if there is none."""
+    if version is None:
+        found = versions(spark, table)
+        if not found:
+            return None
+        version = found[-1]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(posixpath.join(table, f"version={version}"))
+
+
+def previous_version(spark: SparkSession, table: str, before: int) -> int | None:
+    """The newest complete version older than ``before``."""
+    older = [v for v in versions(spark, table) if v < before]
+    return older[-1] if older else None
