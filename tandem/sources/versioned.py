@@ -1,4 +1,4 @@
-"""Result tables that streaming queries update once per micro-batch.
+"""Result tables updated in place by repeated runs or streaming micro-batches.
 
 Two layouts, both idempotent under replay of a micro-batch:
 

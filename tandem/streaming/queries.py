@@ -28,7 +28,7 @@ from tandem.session import new_path, path_exists
 from tandem.sources.lines import parse_entries, parse_pairs
 from tandem.sources.tables import table_path
 from tandem.streaming.sources import entry_line_stream, file_stream, pair_line_stream
-from tandem.streaming.tables import (
+from tandem.sources.versioned import (
     previous_version,
     read_changelog,
     read_version,
