@@ -1,8 +1,9 @@
-"""Command-line entry for spark-submit: ``python -m tandem <job> ...``.
+"""Command-line entry: ``python -m tandem <job> ...``.
 
-    spark-submit -m tandem colloc --algo g_2 -s 1 INPUT OUTPUT
-    spark-submit -m tandem cooccur -n 1 --min 1 --top 5 INPUT OUTPUT
-    spark-submit -m tandem battles INPUT OUTPUT
+    python -m tandem colloc --algo g_2 -s 1 INPUT OUTPUT
+    python -m tandem cooccur -n 1 --min 1 --top 5 INPUT OUTPUT
+    python -m tandem battles INPUT OUTPUT
+    spark-submit --py-files tandem.zip tandem/__main__.py colloc --algo freq INPUT OUTPUT
 
 Input is a parquet table with a ``value`` column, or text with ``--format text``.
 """
