@@ -32,13 +32,22 @@ def merge_counts(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
     return both.groupBy("source", "target").agg(F.sum("pair_count").cast("bigint").alias("pair_count"))
 
 
-def merge_day(spark: SparkSession, pairs: DataFrame, table: str, day: dt.date) -> None:
-    """Merge the pairs that arrived on UTC ``day`` into the stored table."""
-    number = _day_number(day)
+def day_pairs(pairs: DataFrame, day: dt.date) -> DataFrame:
+    """The pairs that arrived on UTC ``day`` (a range filter the scan can push down)."""
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     end = start + dt.timedelta(days=1)
-    todays = pairs.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
-    delta = pair_counts(todays)
+    return pairs.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
+
+
+def merge_day(spark: SparkSession, pairs: DataFrame, table: str, day: dt.date, delta: DataFrame | None = None) -> None:
+    """Merge the pairs that arrived on UTC ``day`` into the stored table.
+
+    ``delta`` may carry that day's counts precomputed; otherwise they are
+    counted from ``pairs``.
+    """
+    number = _day_number(day)
+    if delta is None:
+        delta = pair_counts(day_pairs(pairs, day))
     older = [v for v in versions(spark, table) if v < number]
     stored = read_version(spark, table, older[-1]) if older else None
     write_version(merge_counts(stored, delta), table, number)
@@ -53,9 +62,21 @@ def pending_days(spark: SparkSession, pairs: DataFrame, table: str) -> list[dt.d
 
 
 def run_incremental(spark: SparkSession, pairs: DataFrame, table: str) -> DataFrame:
-    """Merge every pending day in order and return the current stored counts."""
-    for day in pending_days(spark, pairs, table):
-        merge_day(spark, pairs, table, day)
+    """Merge every pending day in order and return the current stored counts.
+
+    The pending days' counts are taken in one scan, written partitioned by
+    day, and each merge then reads only its own day's partition.
+    """
+    days = pending_days(spark, pairs, table)
+    if days:
+        first = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
+        pending = pairs.where(F.col("arrived_at") >= F.lit(first)).withColumn("day", utc_date("arrived_at"))
+        deltas_path = posixpath.join(table, "_deltas", f"from={_day_number(days[0])}")
+        pair_counts(pending, by=["day"]).write.mode("overwrite").partitionBy("day").parquet(deltas_path)
+        deltas = spark.read.parquet(deltas_path)
+        for day in days:
+            delta = deltas.where(F.col("day") == F.lit(day)).drop("day")
+            merge_day(spark, pairs, table, day, delta)
     current = read_version(spark, table)
     if current is None:
         return spark.createDataFrame([], "source string, target string, pair_count bigint")

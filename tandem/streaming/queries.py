@@ -10,14 +10,10 @@ query to the end of the available input and return its result.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tandem.functions.text import pair_line_fields
 from tandem.operators.association import add_cells, g2_of_cells, with_marginals
@@ -231,51 +227,43 @@ def start_ingest_pair_lines_once(
 
 # First sighting of each pair.
 
-FIRST_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("target", T.StringType()),
-        T.StructField("first_arrived_at", T.TimestampType()),
-        T.StructField("first_line_id", T.LongType()),
-    ]
-)
-
-
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    first = rows.sort_values(["arrived_at", "line_id"], kind="stable").iloc[:1]
-    yield pd.DataFrame(
-        {
-            "source": [key[0]],
-            "target": [key[1]],
-            "first_arrived_at": first["arrived_at"].to_numpy(),
-            "first_line_id": first["line_id"].to_numpy(),
-        }
-    )
-
-
 def start_first_seen_pairs(
     lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Emit each ordered pair once, in the micro-batch where it first arrives.
 
-    Per pair, a flag in the checkpointed state records that it was emitted.
-    Within its first batch the pair's earliest ``arrived_at`` (then smallest
-    ``line_id``) is reported.  The input must arrive in ``arrived_at`` order.
+    A streaming aggregation keeps, per pair, its earliest ``(arrived_at,
+    line_id)`` and the timestamps of the first and the latest micro-batch that
+    saw it (Spark fixes ``current_timestamp()`` per micro-batch and restores
+    it when a batch is replayed).  The update output of a batch holds every
+    pair it touched; the pairs whose first and latest batch are this one are
+    new, and only those are written, into the batch's own partition.
     """
-    pairs = parse_pairs(lines, ["line_id", "arrived_at"])
-    first = pairs.groupBy("source", "target").applyInPandasWithState(
-        _first_seen,
-        FIRST_SEEN_SCHEMA,
-        "seen boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    pairs = parse_pairs(lines, ["line_id", "arrived_at"]).withColumn("_batch", F.current_timestamp())
+    state = pairs.groupBy("source", "target").agg(
+        F.min(F.struct("arrived_at", "line_id")).alias("first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
     )
-    writer = first.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start(output)
+
+    def emit(df: DataFrame, batch_id: int) -> None:
+        new = df.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "source",
+            "target",
+            F.col("first.arrived_at").alias("first_arrived_at"),
+            F.col("first.line_id").alias("first_line_id"),
+        )
+        write_changelog(new, output, batch_id)
+
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
+    return _trigger(writer, trigger).start()
+
+
+def read_first_seen_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """``source, target, first_arrived_at, first_line_id`` of every pair seen."""
+    seen = spark.read.parquet(output)
+    first = seen.groupBy("source", "target").agg(F.min(F.struct("first_arrived_at", "first_line_id")).alias("f"))
+    return first.select("source", "target", "f.first_arrived_at", "f.first_line_id")
 
 
 # King leaderboards over arriving battle rows.
@@ -410,7 +398,7 @@ def stream_first_seen_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's first arrival in ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-first-seen")
     _run(start_first_seen_pairs(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out)
+    return read_first_seen_pairs(spark, out)
 
 
 def stream_king_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

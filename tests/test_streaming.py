@@ -93,7 +93,11 @@ def test_g2_and_first_seen_streams(spark, scratch):
     sq._run(sq.start_first_seen_pairs(pair_line_stream(spark, landing), out, chk))
     sq._run(sq.start_first_seen_pairs(pair_line_stream(spark, landing), out, chk))
     seen = spark.read.parquet(out).collect()
+    # Each pair is written once, in the batch where it first arrives.
     assert len(seen) == len({(r.source, r.target) for r in seen})
+    assert {(r.source, r.target) for r in sq.read_first_seen_pairs(spark, out).collect()} == {
+        (r.source, r.target) for r in seen
+    }
     firsts = {(r.source, r.target): r.first_line_id for r in seen}
     assert firsts[("a", "b")] == 100 and firsts[("x", "y")] == 107
 
