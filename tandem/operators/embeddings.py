@@ -12,6 +12,8 @@ random vector is recomputed where it is needed from the hash.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,15 @@ def random_index_vectors(counts: DataFrame, dim: int = 64, seed: int = 17) -> Da
         F.lit(0.0),
     )
     weighted = counts.join(heads, "word").join(tails, "neighbor").select("word", "neighbor", ppmi.alias("_w"))
-    cells = weighted.where(F.col("_w") > 0).select(
-        "word", F.posexplode(_random_sign_vector(F.col("neighbor"), dim, seed)).alias("d", "_s"), "_w"
+    # One dense vector per (word, neighbour) row, summed per word with partial aggregation.
+    contributions = weighted.where(F.col("_w") > 0).select(
+        "word",
+        array_to_vector(
+            F.transform(_random_sign_vector(F.col("neighbor"), dim, seed), lambda x: x * F.col("_w"))
+        ).alias("_x"),
     )
-    summed = cells.groupBy("word", "d").agg(F.sum(F.col("_s") * F.col("_w")).alias("x"))
-    vectors = summed.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("d", "x"))).alias("_v"))
-    raw = F.transform("_v", lambda s: s["x"])
+    vectors = contributions.groupBy("word").agg(Summarizer.sum(F.col("_x")).alias("_v"))
+    raw = vector_to_array(F.col("_v"))
     norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
     return vectors.select(
         F.col("word").alias("token"),

@@ -33,6 +33,22 @@ from tandem.sources.versioned import (
 )
 
 
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store itself.
+
+    The default store holds all state in executor memory; RocksDB keeps it on
+    local disk with only a cache in memory, which large key spaces (every
+    distinct pair) need.  A checkpoint keeps the store it was created with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+        spark.conf.set(key, _ROCKSDB_STATE_STORE)
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -355,6 +371,7 @@ SELECT 'defender', defender_king, count(*) FROM battles GROUP BY defender_king""
 
 
 def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
+    prefer_rocksdb_state(spark)
     base = new_path(spark, name)
     return posixpath.join(base, "output"), posixpath.join(base, "checkpoint")
 
