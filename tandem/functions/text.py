@@ -56,8 +56,8 @@ def tokenize(text: str | Column) -> Column:
     """Tokens of running text: maximal runs of non-white-space characters.
 
     A null text yields an empty array, so it contributes no tokens or pairs.
+    Splitting at runs of white space leaves an empty field only at either
+    end, which the filter drops.
     """
-    return F.coalesce(
-        F.regexp_extract_all(_col(text), F.lit("[^ \\t\\n\\x0B\\f\\r]+"), 0),
-        F.array().cast("array<string>"),
-    )
+    fields = F.split(_col(text), WHITESPACE_CLASS + "+")
+    return F.coalesce(F.filter(fields, lambda x: x != ""), F.array().cast("array<string>"))
