@@ -16,13 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandem.operators.association import valid_pairs
 from tandem.operators.collocation import frequency_collocations, g2_collocations, sort_by_score
 from tandem.operators.cooccurrence import top_neighbors
 from tandem.operators.reports import defended_sentences, leaderboard, preview
 from tandem.session import materialize, new_path, path_exists
 from tandem.sources.lines import malformed_pairs, parse_entries, parse_pairs, strict_pairs
 from tandem.sources.scored import parse_scored_neighbors, parse_scored_pairs
-from tandem.sources.sinks import write_scored_lines
+from tandem.sources.sinks import write_scored_csv, write_scored_lines
 from tandem.sources.tables import (
     BATTLE_ROW_SCHEMA,
     ENTRY_LINES_SCHEMA,
@@ -61,6 +62,8 @@ def run_collocation(
     fmt: str = "parquet",
     quarantine: str | None = None,
     strict: bool = False,
+    drop_blank: bool = False,
+    quoted: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
     """Score ordered pairs of pair lines and write ``source,target,score`` lines.
@@ -70,7 +73,9 @@ def run_collocation(
     anything is read.  Malformed lines go to ``quarantine`` (by default a
     sibling folder ``<output>.quarantine``) with their ``line_id`` and
     ``value``; with ``strict=True`` the job fails on the first one instead.
-    Lines are written score descending, ties by source then target.
+    ``drop_blank=True`` leaves out pairs with an empty or single-space side.
+    Lines are written score descending, ties by source then target, as plain
+    text or, with ``quoted=True``, as quoted CSV that commas in tokens survive.
     """
     if algo not in COLLOCATION_ALGORITHMS:
         raise ValueError(f"unknown algorithm {algo!r}; expected one of {COLLOCATION_ALGORITHMS}")
@@ -82,12 +87,15 @@ def run_collocation(
         pairs = parse_pairs(lines)
         target = quarantine or output.rstrip("/") + ".quarantine"
         malformed_pairs(lines, ["line_id"]).select("line_id", "value").write.mode(mode).parquet(target)
+    if drop_blank:
+        pairs = valid_pairs(pairs)
     if algo == "g_2":
         scored = g2_collocations(pairs, min_support=min_support, min_llr=min_llr)
     else:
         scored = frequency_collocations(pairs)
     result = materialize(scored, "collocations")
-    write_scored_lines(sort_by_score(result), ["source", "target", "score"], output, mode)
+    write = write_scored_csv if quoted else write_scored_lines
+    write(sort_by_score(result), ["source", "target", "score"], output, mode)
     return result
 
 

@@ -29,6 +29,11 @@ def write_scored_lines(df: DataFrame, columns: Sequence[str], path: str, mode: s
     df.select(scored_line(columns)).write.mode(mode).text(path)
 
 
+def write_scored_csv(df: DataFrame, columns: Sequence[str], path: str, mode: str = "errorifexists") -> None:
+    """Write ``columns`` as quoted CSV, which tokens holding commas survive."""
+    df.select(*columns).write.mode(mode).option("quoteAll", "true").option("escape", '"').csv(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write ``df`` as a table in ``fmt`` with a Spark save mode."""
     df.write.mode(mode).format(fmt).save(path)

@@ -211,3 +211,25 @@ def test_scored_pairs_per_group(spark):
     )
     per_day = scored_pairs(df, min_support=1, min_llr=0.0, by=["day"]).where(F.col("day") == "x").collect()
     assert {(r.source, r.target): r.score for r in per_day} == {k: v[5] for k, v in EXPECTED.items()}
+
+
+@settings(max_examples=20, deadline=None)
+@given(cells=st.tuples(*[st.integers(0, 10**6)] * 4))
+def test_g2_unchanged_by_transposition(spark, cells):
+    a, b, c, d = cells
+    df = spark.createDataFrame([(a, b, c, d)], "a long, b long, c long, d long")
+    one, two = df.select(g2_score("a", "b", "c", "d"), g2_score("a", "c", "b", "d")).first()
+    assert one >= 0 and abs(one - two) <= 1e-6 * max(1.0, one)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import random
+
+    rng = random.Random(1)
+    values = [f"t{rng.randrange(30)} t{rng.randrange(30)}" for _ in range(3000)]
+    base = lines_df(spark, values)
+    results = []
+    for parts in (1, 3, 17):
+        pairs = parse_pairs(base.repartition(parts))
+        results.append(sorted(tuple(r) for r in g2_collocations(pairs, min_support=2, min_llr=0.0).collect()))
+    assert results[0] == results[1] == results[2]
