@@ -77,7 +77,7 @@ def pagerank(
     dst: str = "b",
     weight: str = "w",
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 300,
     rounds_per_write: int = 10,
 ) -> DataFrame:

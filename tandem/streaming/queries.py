@@ -320,10 +320,11 @@ def start_windowed_g2(
 ) -> StreamingQuery:
     """Hourly G2 collocations, each hour scored once the watermark passes it.
 
-    Lines written more than ``lateness`` behind the newest writing time seen
-    are dropped.  An hour's pair counts are emitted together when it closes;
-    G2 is then computed within that hour alone and the hour's rows are written
-    into its own partition, replaced if the batch is re-run.
+    The watermark trails the newest writing time seen by ``lateness``.  A
+    line within that limit is never dropped; a line whose hour has already
+    been closed is.  An hour's pair counts are emitted together when it
+    closes; G2 is then computed within that hour alone and the hour's rows are
+    written into its own partition, replaced if the batch is re-run.
     """
     pairs = parse_pairs(lines, ["logged_at"]).where(F.col("logged_at").isNotNull())
     counts = (

@@ -132,3 +132,36 @@ def test_cooccur_top_stream_matches_batch(spark, scratch):
     got = {(r.word, r.neighbor, r.score, r.rank) for r in sq.read_cooccur_top(spark, out).collect()}
     batch = top_neighbors(parse_entries(spark.createDataFrame(rows, ENTRY_LINES_SCHEMA)), top=2)
     assert got == {(r.word, r.neighbor, r.score, r.rank) for r in batch.collect()}
+
+
+def test_windowed_g2_closes_hours_behind_the_watermark(spark, scratch):
+    from tandem.operators.collocation import g2_collocations
+
+    hour = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    first = [(i, "f1", i, hour + dt.timedelta(minutes=i), hour + dt.timedelta(minutes=i), v)
+             for i, v in enumerate(["a b", "a b", "a b", "c d", "c d", "c d", "a d", "e f"])]
+    # Three hours later: moves the watermark past 10:00-11:00 (lateness limit one hour).
+    later = [(100 + i, "f2", i, hour + dt.timedelta(hours=3, minutes=i), hour + dt.timedelta(hours=3, minutes=i), "x y")
+             for i in range(3)]
+    # Written at 10:05; its hour is still open in the state when it arrives, so it counts.
+    straggler = [(200, "f3", 1, hour + dt.timedelta(minutes=5), hour + dt.timedelta(hours=4), "c d")]
+    # Arrives after the 10:00 hour was closed and written: dropped, and the hour is not rewritten.
+    dropped = [(300, "f4", 1, hour + dt.timedelta(minutes=6), hour + dt.timedelta(hours=5), "a b")]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    import glob
+    import shutil
+
+    for k, rows in enumerate([first, later, straggler, dropped]):
+        path = os.path.join(scratch, f"s{k}")
+        spark.createDataFrame(rows, PAIR_LINES_SCHEMA).coalesce(1).write.parquet(path)
+        for f in glob.glob(os.path.join(path, "*.parquet")):
+            target = os.path.join(landing, f"pair_lines-{k}.parquet")
+            shutil.copy(f, target)
+            os.utime(target, (1_770_000_000 + k, 1_770_000_000 + k))
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    sq._run(sq.start_windowed_g2(pair_line_stream(spark, landing), out, chk, lateness="1 hour", min_support=2, min_llr=0.0))
+    got = {(r.source, r.target): r.score for r in spark.read.parquet(out).collect()}
+    closed = spark.createDataFrame(first + straggler, PAIR_LINES_SCHEMA)
+    exp = {(r.source, r.target): r.score for r in g2_collocations(parse_pairs(closed), min_support=2, min_llr=0.0).collect()}
+    assert got == exp
