@@ -346,7 +346,7 @@ def start_windowed_g2(
     return _trigger(writer, trigger).start()
 
 
-# Reference SQL of the final results, for DuckDB over the same tables.
+# DuckDB SQL of the final results, over the same tables.
 
 STREAM_HOURLY_PAIR_COUNTS_SQL = HOURLY_PAIR_COUNTS_SQL.replace(" AS hour,", " AS window_start,")
 

@@ -151,7 +151,7 @@ def test_incremental_counts_idempotent_and_resumable(spark, scratch):
 
 
 def python_merge(docs, passes, min_support, min_llr):
-    """Reference phrase merging over Python lists."""
+    """Brute-force phrase merging over Python lists."""
     for _ in range(passes):
         pairs = [(d[i], d[i + 1]) for d in docs for i in range(len(d) - 1)]
         n = len(pairs)
@@ -179,7 +179,7 @@ def python_merge(docs, passes, min_support, min_llr):
     return docs
 
 
-def test_phrase_merging_matches_reference(spark):
+def test_phrase_merging_matches_brute_force(spark):
     rng = random.Random(11)
     filler = [f"w{i}" for i in range(40)]
     docs = []
