@@ -52,7 +52,7 @@ def _parse(lines: DataFrame, names: tuple[str, str, str], number: Column, keep:
     parsed = staged.where(ok).select(
         *keep, F.col("_a").alias(names[0]), F.col("_b").alias(names[1]), F.col("_n").alias(names[2])
     )
-    malformed = staged.where(~ok | F.col("_n").isNull()).select(*keep, "value")
+    malformed = staged.where(~ok).select(*keep, "value")
     return ParsedLines(parsed, malformed)
 
 

@@ -10,6 +10,7 @@ query to the end of the available input and return its result.
 from __future__ import annotations
 
 import posixpath
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,9 +132,14 @@ def start_g2_collocations(
     counts = parse_pairs(lines).groupBy("source", "target").agg(F.count(F.lit(1)).alias("pair_count"))
 
     def rescore(df: DataFrame, batch_id: int) -> None:
-        wide = add_cells(with_marginals(df, min_support=min_support))
-        scored = wide.select("source", "target", g2_of_cells(wide).alias("score"))
-        write_version(scored.where(F.col("score") >= float(min_llr)), output, batch_id)
+        # The counts feed four branches; keep them so the state is read once.
+        counts = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            wide = add_cells(with_marginals(counts, min_support=min_support))
+            scored = wide.select("source", "target", g2_of_cells(wide).alias("score"))
+            write_version(scored.where(F.col("score") >= float(min_llr)), output, batch_id)
+        finally:
+            counts.unpersist()
 
     writer = (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(rescore)
@@ -335,12 +341,16 @@ def start_windowed_g2(
     )
 
     def score(df: DataFrame, batch_id: int) -> None:
-        wide = add_cells(with_marginals(df, min_support=min_support, by=["window_start"]))
-        scored = wide.select("window_start", "source", "target", "pair_count", g2_of_cells(wide).alias("score"))
-        kept = scored.where(F.col("score") >= float(min_llr))
-        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "window_start"
-        ).parquet(output)
+        closed = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            wide = add_cells(with_marginals(closed, min_support=min_support, by=["window_start"]))
+            scored = wide.select("window_start", "source", "target", "pair_count", g2_of_cells(wide).alias("score"))
+            kept = scored.where(F.col("score") >= float(min_llr))
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "window_start"
+            ).parquet(output)
+        finally:
+            closed.unpersist()
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(score)
     return _trigger(writer, trigger).start()
