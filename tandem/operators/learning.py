@@ -1,30 +1,32 @@
 """A battle-outcome classifier with Spark ML.
 
 Features are the troop sizes (missing sizes imputed with the median and
-flagged), the battle type, both kings, every house on each side, and the
-major-death, major-capture and summer flags.  Categorical values are indexed
-with unseen and null values kept as their own level.  Logistic regression is
-trained on battles with a known outcome; every battle is then scored.
+flagged), the battle type, region, both kings, every house on each side, and
+the major-death, major-capture and summer flags.  Categorical values are
+hashed into a fixed-width vector (the hashing trick), so no vocabulary of
+kings or houses is gathered on the Spark driver however many there are; null
+and empty values are values of their own.  Logistic regression is trained on
+battles with a known outcome; every battle is then scored.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CATEGORICAL = ["battle_type", "attacker_king", "defender_king", "attacker_1", "defender_1", "region"]
 HOUSES = ["attacker_1", "attacker_2", "attacker_3", "attacker_4", "defender_1", "defender_2", "defender_3", "defender_4"]
+CATEGORICAL = ["battle_type", "region", "attacker_king", "defender_king", *HOUSES]
 FLAGS = ["major_death", "major_capture", "summer"]
 
 
 def battle_features(battles: DataFrame) -> DataFrame:
     """Label and raw feature columns; label is null when the outcome is unknown."""
     label = F.when(F.col("attacker_outcome") == "win", 1.0).when(F.col("attacker_outcome") == "loss", 0.0)
-    # Null and empty values are levels of their own (the indexer rejects empty names).
+    # Null and empty values are categories of their own.
     cols = [
         F.when(F.col(c).isNull(), F.lit("(null)")).when(F.col(c) == "", F.lit("(empty)")).otherwise(F.col(c)).alias(c)
         for c in CATEGORICAL
@@ -41,9 +43,7 @@ def battle_features(battles: DataFrame) -> DataFrame:
     return battles.select("battle_id", label.alias("label"), *cols, *sizes, *missing, *flags, *n_houses)
 
 
-def outcome_pipeline(reg_param: float = 0.05) -> Pipeline:
-    indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
+def outcome_pipeline(reg_param: float = 0.05, hashed_features: int = 1 << 12) -> Pipeline:
     numeric = [
         "attacker_size_f",
         "defender_size_f",
@@ -55,14 +55,13 @@ def outcome_pipeline(reg_param: float = 0.05) -> Pipeline:
     ]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=hashed_features),
             Imputer(
                 inputCols=["attacker_size", "defender_size"],
                 outputCols=["attacker_size_f", "defender_size_f"],
                 strategy="median",
             ),
-            VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=["categories", *numeric], outputCol="features", handleInvalid="keep"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
         ]
     )
