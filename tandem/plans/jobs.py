@@ -20,6 +20,8 @@ from tandem.operators.association import valid_pairs
 from tandem.operators.collocation import frequency_collocations, g2_collocations, sort_by_score
 from tandem.operators.cooccurrence import top_neighbors
 from tandem.operators.reports import defended_sentences, leaderboard, preview
+from tandem.plans.entry_lines import ENTRIES_SQL
+from tandem.plans.pair_lines import SCORED_SQL
 from tandem.session import materialize, new_path, path_exists
 from tandem.sources.lines import malformed_pairs, parse_entries, parse_pairs, strict_pairs
 from tandem.sources.scored import parse_scored_neighbors, parse_scored_pairs
@@ -189,6 +191,28 @@ def battle_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.sentences
 
 
+# Saved lines reloaded the way the saved-result readers split them: at every
+# comma, trailing empty fields dropped, the third field parsed as the number.
+_RELOAD_PAIRS_SQL = r"""
+reloaded AS (
+  SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM written
+)
+SELECT f[1] AS source, f[2] AS target, TRY_CAST(trim(f[3], ' ') AS DOUBLE) AS score FROM reloaded
+WHERE len(f) >= 3 AND regexp_full_match(trim(f[3], ' '),
+  '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity')"""
+
+SCORED_PAIRS_ROUNDTRIP_SQL = SCORED_SQL + """,
+written AS (
+  SELECT source || ',' || target || ',' || CAST(g2 AS VARCHAR) AS line FROM scored WHERE k >= 2 AND g2 >= 1.0
+),""" + _RELOAD_PAIRS_SQL
+
+NEIGHBORS_ROUNDTRIP_SQL = ENTRIES_SQL + r""",
+written AS (SELECT word || ',' || neighbor || ',' || CAST(score AS VARCHAR) AS line FROM ranked),
+reloaded AS (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM written)
+SELECT f[1] AS word, f[2] AS neighbor, TRY_CAST(f[3] AS BIGINT) AS score FROM reloaded
+WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL"""
+
+
 class RoundTrip(NamedTuple):
     """Rows read back from written text, and the lines that failed to parse."""
 
