@@ -11,7 +11,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tandem.operators.embeddings import cosine, random_index_vectors
