@@ -442,6 +442,6 @@ def stream_windowed_g2_watermark(spark: SparkSession, tables_dir: str) -> DataFr
     out, chk = _locations(spark, "stream-windowed-g2")
     _run(start_windowed_g2(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     if path_exists(spark, out):
-        return spark.read.parquet(out)
-    schema = "source string, target string, pair_count bigint, score double, window_start timestamp"
+        return spark.read.parquet(out).select("window_start", "source", "target", "pair_count", "score")
+    schema = "window_start timestamp, source string, target string, pair_count bigint, score double"
     return spark.createDataFrame([], schema)
