@@ -66,3 +66,15 @@ def parse_scored_neighbors(lines: DataFrame, keep: list[str] | None = None) -> P
     """Saved neighbour lines as ``word, neighbor, score bigint``."""
     keep = keep if keep is not None else ["line_id"]
     return _parse(lines, ("word", "neighbor", "score"), scored_neighbor_count("value"), keep)
+
+
+def read_scored_pair_files(spark, path: str) -> ParsedLines:
+    """Saved collocation text files (a folder or glob) as ``file_name, source, target, score``."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return parse_scored_pairs(lines, keep=["file_name"])
+
+
+def read_scored_neighbor_files(spark, path: str) -> ParsedLines:
+    """Saved neighbour text files (a folder or glob) as ``file_name, word, neighbor, score``."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return parse_scored_neighbors(lines, keep=["file_name"])
