@@ -1,4 +1,11 @@
-"""Validation reports of landed line files, one row per landing file."""
+"""Validation reports of landed line files, one row per landing file.
+
+Both reports aggregate twice: first per (file, line id), then per file.  The
+repeat count then falls out of the second level (rows minus line ids), so no
+distinct aggregate is needed and Spark need not duplicate every row to plan
+one; both levels aggregate map-side, so a line re-delivered many times or a
+very large file does not concentrate rows in one task.
+"""
 
 from __future__ import annotations
 
@@ -27,13 +34,19 @@ def pair_lines_quality(lines: DataFrame) -> DataFrame:
         F.get(fields, 0).alias("_s"),
         F.get(fields, 1).alias("_t"),
     )
-    return staged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _n(F.col("_ok")).alias("well_formed"),
-        _n(~F.col("_ok")).alias("malformed"),
-        _n(F.col("_ok") & ((F.col("_s") == "") | (F.col("_t") == ""))).alias("blank_side"),
-        (F.count(F.lit(1)) - F.count_distinct("line_id")).alias("repeats"),
-        _n(F.col("logged_at").isNull()).alias("null_logged"),
+    per_line = staged.groupBy("file_name", "line_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        _n(F.col("_ok")).alias("_ok"),
+        _n(F.col("_ok") & ((F.col("_s") == "") | (F.col("_t") == ""))).alias("_blank"),
+        _n(F.col("logged_at").isNull()).alias("_null"),
+    )
+    return per_line.groupBy("file_name").agg(
+        F.sum("_rows").cast("bigint").alias("lines"),
+        F.sum("_ok").cast("bigint").alias("well_formed"),
+        (F.sum("_rows") - F.sum("_ok")).cast("bigint").alias("malformed"),
+        F.sum("_blank").cast("bigint").alias("blank_side"),
+        (F.sum("_rows") - F.count("line_id")).cast("bigint").alias("repeats"),
+        F.sum("_null").cast("bigint").alias("null_logged"),
     )
 
 
@@ -47,10 +60,16 @@ def entry_lines_quality(lines: DataFrame) -> DataFrame:
         n_children.alias("_k"),
         F.col("value").rlike("^" + WHITESPACE_CLASS).alias("_lead"),
     )
-    return staged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _n(F.col("_k") > 0).alias("with_children"),
-        _n(F.col("_lead")).alias("lead_space"),
-        (F.count(F.lit(1)) - F.count_distinct("entry_id")).alias("repeats"),
-        F.coalesce(F.max("_k"), F.lit(0)).cast("bigint").alias("max_children"),
+    per_line = staged.groupBy("file_name", "entry_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        _n(F.col("_k") > 0).alias("_with"),
+        _n(F.col("_lead")).alias("_lead"),
+        F.max("_k").alias("_max"),
+    )
+    return per_line.groupBy("file_name").agg(
+        F.sum("_rows").cast("bigint").alias("lines"),
+        F.sum("_with").cast("bigint").alias("with_children"),
+        F.sum("_lead").cast("bigint").alias("lead_space"),
+        (F.sum("_rows") - F.count("entry_id")).cast("bigint").alias("repeats"),
+        F.coalesce(F.max("_max"), F.lit(0)).cast("bigint").alias("max_children"),
     )
