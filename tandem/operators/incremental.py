@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tandem.functions.timeparts import utc_date
 from tandem.operators.association import pair_counts
+from tandem.session import new_path
 from tandem.sources.versioned import read_version, versions, write_version
 
 
@@ -71,8 +72,8 @@ def run_incremental(spark: SparkSession, pairs: DataFrame, table: str) -> DataFr
     if days:
         first = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
         pending = pairs.where(F.col("arrived_at") >= F.lit(first)).withColumn("day", utc_date("arrived_at"))
-        deltas_path = posixpath.join(table, "_deltas", f"from={_day_number(days[0])}")
-        pair_counts(pending, by=["day"]).write.mode("overwrite").partitionBy("day").parquet(deltas_path)
+        deltas_path = new_path(spark, "daily-deltas")
+        pair_counts(pending, by=["day"]).write.partitionBy("day").parquet(deltas_path)
         deltas = spark.read.parquet(deltas_path)
         for day in days:
             delta = deltas.where(F.col("day") == F.lit(day)).drop("day")
