@@ -10,6 +10,7 @@ query to the end of the available input and return its result.
 from __future__ import annotations
 
 import posixpath
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from tandem.plans.pair_lines import HOURLY_PAIR_COUNTS_SQL, PAIRS_SQL
 from tandem.session import new_path, path_exists
 from tandem.sources.lines import parse_entries, parse_pairs
 from tandem.sources.tables import table_path
-from tandem.streaming.sources import entry_line_stream, file_stream, pair_line_stream
 from tandem.sources.versioned import (
     previous_version,
     read_changelog,
@@ -32,6 +32,7 @@ from tandem.sources.versioned import (
     write_changelog,
     write_version,
 )
+from tandem.streaming.sources import entry_line_stream, file_stream, pair_line_stream
 
 
 _DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -54,7 +55,8 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _run(query: StreamingQuery) -> None:
+def run_until_done(query: StreamingQuery) -> None:
+    """Wait for a query started with an ``availableNow`` trigger; re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -390,42 +392,42 @@ def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running pair counts over ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-pair-counts")
-    _run(start_pair_counts(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    run_until_done(start_pair_counts(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     return read_pair_counts(spark, out)
 
 
 def stream_hourly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly pair counts over ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-hourly-pair-counts")
-    _run(start_hourly_pair_counts(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    run_until_done(start_hourly_pair_counts(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     return read_hourly_pair_counts(spark, out)
 
 
 def stream_g2_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live G2 collocations over ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-g2")
-    _run(start_g2_collocations(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    run_until_done(start_g2_collocations(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     return read_g2_collocations(spark, out)
 
 
 def stream_cooccur_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live top neighbours over ``entry_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-cooccur-top")
-    _run(start_cooccur_top(entry_line_stream(spark, tables_dir, "entry_lines.parquet"), out, chk))
+    run_until_done(start_cooccur_top(entry_line_stream(spark, tables_dir, "entry_lines.parquet"), out, chk))
     return read_cooccur_top(spark, out)
 
 
 def stream_ingest_pair_lines_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed pair lines landed once per ``line_id``."""
     out, chk = _locations(spark, "stream-ingest")
-    _run(start_ingest_pair_lines_once(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    run_until_done(start_ingest_pair_lines_once(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     return spark.read.parquet(out)
 
 
 def stream_first_seen_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's first arrival in ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-first-seen")
-    _run(start_first_seen_pairs(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    run_until_done(start_first_seen_pairs(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     return read_first_seen_pairs(spark, out)
 
 
@@ -433,14 +435,14 @@ def stream_king_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attacker and defender counts over ``battles`` read as a stream."""
     schema = spark.read.parquet(table_path(tables_dir, "battles")).schema
     out, chk = _locations(spark, "stream-kings")
-    _run(start_king_leaderboard(file_stream(spark, tables_dir, schema, "battles.parquet"), out, chk))
+    run_until_done(start_king_leaderboard(file_stream(spark, tables_dir, schema, "battles.parquet"), out, chk))
     return read_king_leaderboard(spark, out)
 
 
 def stream_windowed_g2_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly G2 over ``pair_lines`` with a six-hour lateness limit."""
     out, chk = _locations(spark, "stream-windowed-g2")
-    _run(start_windowed_g2(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    run_until_done(start_windowed_g2(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
     if path_exists(spark, out):
         return spark.read.parquet(out).select("window_start", "source", "target", "pair_count", "score")
     schema = "window_start timestamp, source string, target string, pair_count bigint, score double"

@@ -62,13 +62,13 @@ def test_pair_counts_survive_restart(spark, scratch):
     land(spark, staging, rows[:8], 0)
     moved(spark, staging, landing)
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
-    sq._run(sq.start_pair_counts(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_pair_counts(pair_line_stream(spark, landing), out, chk))
     first = counts_of(sq.read_pair_counts(spark, out))
     land(spark, staging, rows[8:], 8)
     moved(spark, staging, landing)
     # Restart from the same checkpoint: only new files are read.
-    sq._run(sq.start_pair_counts(pair_line_stream(spark, landing), out, chk))
-    sq._run(sq.start_pair_counts(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_pair_counts(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_pair_counts(pair_line_stream(spark, landing), out, chk))
     final = counts_of(sq.read_pair_counts(spark, out))
     batch = counts_of(pair_counts(parse_pairs(spark.createDataFrame(rows, PAIR_LINES_SCHEMA))))
     assert final == batch
@@ -83,14 +83,14 @@ def test_g2_and_first_seen_streams(spark, scratch):
     moved(spark, staging, landing)
     lines = spark.createDataFrame(rows, PAIR_LINES_SCHEMA)
     out, chk = os.path.join(scratch, "g2"), os.path.join(scratch, "g2chk")
-    sq._run(sq.start_g2_collocations(pair_line_stream(spark, landing), out, chk, min_support=1, min_llr=0.0))
+    sq.run_until_done(sq.start_g2_collocations(pair_line_stream(spark, landing), out, chk, min_support=1, min_llr=0.0))
     got = {(r.source, r.target): r.score for r in sq.read_g2_collocations(spark, out).collect()}
     exp = {(r.source, r.target): r.score for r in g2_collocations(parse_pairs(lines), min_support=1, min_llr=0.0).collect()}
     assert got == exp
 
     out, chk = os.path.join(scratch, "first"), os.path.join(scratch, "firstchk")
-    sq._run(sq.start_first_seen_pairs(pair_line_stream(spark, landing), out, chk))
-    sq._run(sq.start_first_seen_pairs(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_first_seen_pairs(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_first_seen_pairs(pair_line_stream(spark, landing), out, chk))
     seen = spark.read.parquet(out).collect()
     # Each pair is written once, in the batch where it first arrives.
     assert len(seen) == len({(r.source, r.target) for r in seen})
@@ -101,13 +101,13 @@ def test_g2_and_first_seen_streams(spark, scratch):
     assert firsts[("a", "b")] == 100 and firsts[("x", "y")] == 107
 
     out, chk = os.path.join(scratch, "once"), os.path.join(scratch, "oncechk")
-    sq._run(sq.start_ingest_pair_lines_once(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_ingest_pair_lines_once(pair_line_stream(spark, landing), out, chk))
     landed = spark.read.parquet(out)
     assert landed.count() == len(VALUES)
     assert landed.where(F.col("value") == "lonely").first().source is None
 
     out, chk = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourlychk")
-    sq._run(sq.start_hourly_pair_counts(pair_line_stream(spark, landing), out, chk))
+    sq.run_until_done(sq.start_hourly_pair_counts(pair_line_stream(spark, landing), out, chk))
     assert sum(r.pair_count for r in sq.read_hourly_pair_counts(spark, out).collect()) == 11
 
 
@@ -127,7 +127,7 @@ def test_cooccur_top_stream_matches_batch(spark, scratch):
             shutil.copy(f, target)
             os.utime(target, (1_770_000_000 + k, 1_770_000_000 + k))
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
-    sq._run(sq.start_cooccur_top(entry_line_stream(spark, landing), out, chk, top=2))
+    sq.run_until_done(sq.start_cooccur_top(entry_line_stream(spark, landing), out, chk, top=2))
     got = {(r.word, r.neighbor, r.score, r.rank) for r in sq.read_cooccur_top(spark, out).collect()}
     batch = top_neighbors(parse_entries(spark.createDataFrame(rows, ENTRY_LINES_SCHEMA)), top=2)
     assert got == {(r.word, r.neighbor, r.score, r.rank) for r in batch.collect()}
@@ -159,7 +159,7 @@ def test_windowed_g2_closes_hours_behind_the_watermark(spark, scratch):
             shutil.copy(f, target)
             os.utime(target, (1_770_000_000 + k, 1_770_000_000 + k))
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
-    sq._run(sq.start_windowed_g2(pair_line_stream(spark, landing), out, chk, lateness="1 hour", min_support=2, min_llr=0.0))
+    sq.run_until_done(sq.start_windowed_g2(pair_line_stream(spark, landing), out, chk, lateness="1 hour", min_support=2, min_llr=0.0))
     got = {(r.source, r.target): r.score for r in spark.read.parquet(out).collect()}
     closed = spark.createDataFrame(first + straggler, PAIR_LINES_SCHEMA)
     exp = {(r.source, r.target): r.score for r in g2_collocations(parse_pairs(closed), min_support=2, min_llr=0.0).collect()}
