@@ -97,7 +97,17 @@ def pagerank(
     nodes = materialize(nodes, "pagerank-nodes")
     n = nodes.count()
     teleport = (1.0 - damping) / n
-    ranks = nodes.select("token", F.lit(1.0 / n).alias("rank"))
+    # Start from the walk's in-weight shares, which is already close to the
+    # answer on graphs whose edges run both ways, such as co-occurrence.
+    in_weight = edges.groupBy(F.col(dst).alias("token")).agg(F.sum(weight).alias("_in"))
+    total_weight = edges.agg(F.sum(weight)).scalar()
+    ranks = materialize(
+        nodes.join(in_weight, "token", "left").select(
+            "token",
+            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) / total_weight).alias("rank"),
+        ),
+        "pagerank-start",
+    )
     done = 0
     while done < max_iter:
         prev = ranks
