@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandem.functions.text import WHITESPACE_CLASS, entry_line_fields, pair_line_fields
+from tandem.functions.timeparts import utc_date
 
 
 def _n(cond) -> F.Column:
@@ -73,3 +74,23 @@ def entry_lines_quality(lines: DataFrame) -> DataFrame:
         (F.sum("_rows") - F.count("entry_id")).cast("bigint").alias("repeats"),
         F.coalesce(F.max("_max"), F.lit(0)).cast("bigint").alias("max_children"),
     )
+
+
+def lateness_report(lines: DataFrame, written: str = "logged_at", arrived: str = "arrived_at") -> DataFrame:
+    """Per UTC arrival day: how late lines arrive after they were written.
+
+    ``late_1h`` and ``late_1d`` count lines arriving more than an hour or a
+    day after they were written, ``ahead`` those written after they arrived,
+    ``null_written`` those with no writing time; ``max_late_hours`` is the
+    largest delay.  It shows which lateness limit a windowed stream needs.
+    """
+    delay = (F.unix_micros(arrived) - F.unix_micros(written)) / F.lit(3_600_000_000.0)
+    staged = lines.select(utc_date(arrived).alias("day"), F.col(written).isNull().alias("_null"), delay.alias("_d"))
+    return staged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _n(F.col("_null")).alias("null_written"),
+        _n(F.col("_d") < 0).alias("ahead"),
+        _n(F.col("_d") > 1.0).alias("late_1h"),
+        _n(F.col("_d") > 24.0).alias("late_1d"),
+        F.max("_d").alias("max_late_hours"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tandem.operators.adjacency import adjacent_pairs
-from tandem.operators.collocation import g2_collocations
+from tandem.operators.collocation import frequency_collocations, g2_collocations
 from tandem.operators.cooccurrence import (
     cooccurrence_counts,
     llr_indicators,
@@ -159,3 +159,13 @@ FROM s GROUP BY file_name"""
 def entry_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: lines with and without children, leading space, repeats."""
     return entry_lines_quality(entry_lines(spark, tables_dir))
+
+
+ENTRY_CHILDREN_FREQ_SQL = ENTRIES_SQL.split("), emitted AS")[0] + """),
+pairs AS (SELECT children[i] AS source, children[i + 1] AS target FROM adj)
+SELECT source, target, count(*)::DOUBLE / (SELECT count(*) FROM pairs)::DOUBLE AS score FROM pairs GROUP BY ALL"""
+
+
+def entry_children_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each child followed directly by another among all such pairs."""
+    return frequency_collocations(adjacent_pairs(entries_of(spark, tables_dir), "children"))

@@ -23,7 +23,7 @@ from tandem.operators.association import (
     valid_pairs,
 )
 from tandem.operators.collocation import avoiding_pairs, g2_collocations, scored_pairs, top_targets
-from tandem.operators.quality import pair_lines_quality
+from tandem.operators.quality import lateness_report, pair_lines_quality
 from tandem.session import materialize, new_path
 from tandem.sources.lines import malformed_pairs, parse_pairs
 from tandem.sources.tables import PAIR_LINES_SCHEMA, read_named_table
@@ -250,3 +250,20 @@ FROM pair_lines GROUP BY file_name"""
 def pair_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: well-formed, malformed, blank-sided and repeated lines."""
     return pair_lines_quality(pair_lines(spark, tables_dir))
+
+
+PAIR_LINES_LATENESS_REPORT_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, logged_at IS NULL AS nul,
+         (epoch_us(arrived_at) - epoch_us(logged_at)) / 3600000000.0 AS h
+  FROM pair_lines
+)
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE nul) AS null_written,
+       count(*) FILTER (WHERE h < 0) AS ahead, count(*) FILTER (WHERE h > 1.0) AS late_1h,
+       count(*) FILTER (WHERE h > 24.0) AS late_1d, max(h)::DOUBLE AS max_late_hours
+FROM d GROUP BY day"""
+
+
+def pair_lines_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: lines arriving late, ahead of their writing time, or undated."""
+    return lateness_report(pair_lines(spark, tables_dir))
