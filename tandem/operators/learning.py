@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -43,7 +45,7 @@ def battle_features(battles: DataFrame) -> DataFrame:
     return battles.select("battle_id", label.alias("label"), *cols, *sizes, *missing, *flags, *n_houses)
 
 
-def outcome_pipeline(reg_param: float = 0.05, hashed_features: int = 1 << 12) -> Pipeline:
+def outcome_estimator(reg_param: float = 0.05, hashed_features: int = 1 << 12) -> Pipeline:
     numeric = [
         "attacker_size_f",
         "defender_size_f",
@@ -67,9 +69,30 @@ def outcome_pipeline(reg_param: float = 0.05, hashed_features: int = 1 << 12) ->
     )
 
 
-def train_outcome_model(features: DataFrame) -> PipelineModel:
-    """Fit the pipeline on rows with a known outcome."""
-    return outcome_pipeline().fit(features.where(F.col("label").isNotNull()))
+def train_outcome_model(features: DataFrame, seed: int = 7) -> PipelineModel:
+    """Fit the pipeline on rows with a known outcome.
+
+    The regularisation strength and the hashed width are chosen on a held-out
+    fifth of the training rows by area under the ROC curve, then the best
+    settings are refitted on all of them.
+    """
+    estimator = outcome_estimator()
+    hasher, lr = estimator.getStages()[0], estimator.getStages()[-1]
+    grid = (
+        ParamGridBuilder()
+        .addGrid(lr.regParam, [0.01, 0.1, 0.3, 1.0])
+        .addGrid(hasher.numFeatures, [1 << 8, 1 << 12])
+        .build()
+    )
+    search = TrainValidationSplit(
+        estimator=estimator,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="label"),
+        trainRatio=0.8,
+        seed=seed,
+    )
+    best = search.fit(features.where(F.col("label").isNotNull())).bestModel
+    return best
 
 
 def score_battles(model: PipelineModel, features: DataFrame) -> DataFrame:
