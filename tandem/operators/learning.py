@@ -70,7 +70,7 @@ def outcome_estimator(reg_param: float = 0.05, hashed_features: int = 1 << 12) -
 
 
 def train_outcome_model(features: DataFrame, seed: int = 7) -> PipelineModel:
-    """Fit the pipeline on rows with a known outcome.
+    """Fit the estimator on rows with a known outcome.
 
     The regularisation strength and the hashed width are chosen on a held-out
     fifth of the training rows by area under the ROC curve, then the best
