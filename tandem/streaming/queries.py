@@ -374,6 +374,38 @@ SELECT source, target, min(arrived_at) AS first_arrived_at,
        arg_min(line_id, (arrived_at, line_id)) AS first_line_id
 FROM pairs GROUP BY ALL"""
 
+# Read as one micro-batch, the watermarked stream closes every hour that ends
+# at least six hours before the newest writing time; each closed hour is
+# scored alone.
+STREAM_WINDOWED_G2_WATERMARK_SQL = PAIRS_SQL + """,
+hp AS (
+  SELECT timezone('UTC', date_trunc('hour', timezone('UTC', logged_at))) AS window_start, source, target
+  FROM pairs WHERE logged_at IS NOT NULL
+),
+closed AS (
+  SELECT * FROM hp
+  WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(logged_at) FROM pairs) - INTERVAL 6 HOUR
+),
+counts AS (SELECT window_start, source, target, count(*) AS k FROM closed GROUP BY ALL),
+heads AS (SELECT window_start, source, sum(k) AS h FROM counts GROUP BY ALL),
+tails AS (SELECT window_start, target, sum(k) AS t FROM counts GROUP BY ALL),
+total AS (SELECT window_start, sum(k) AS n FROM counts GROUP BY ALL),
+cells AS (
+  SELECT c.window_start, c.source, c.target, c.k, total.n,
+         c.k::DOUBLE AS a, (h.h - c.k)::DOUBLE AS b, (t.t - c.k)::DOUBLE AS c2,
+         (total.n - h.h - t.t + c.k)::DOUBLE AS d
+  FROM counts c JOIN heads h USING (window_start, source) JOIN tails t USING (window_start, target)
+  JOIN total USING (window_start)
+), scored AS (
+  SELECT *, round(greatest(2 * (
+      (CASE WHEN a = 0 THEN 0 ELSE a * ln(a * n / ((a + b) * (a + c2))) END)
+    + (CASE WHEN b = 0 THEN 0 ELSE b * ln(b * n / ((a + b) * (b + d))) END)
+    + (CASE WHEN c2 = 0 THEN 0 ELSE c2 * ln(c2 * n / ((c2 + d) * (a + c2))) END)
+    + (CASE WHEN d = 0 THEN 0 ELSE d * ln(d * n / ((c2 + d) * (b + d))) END)), 0), 8) AS g2
+  FROM cells
+)
+SELECT window_start, source, target, k AS pair_count, g2 AS score FROM scored WHERE k >= 2 AND g2 >= 1.0"""
+
 STREAM_KING_LEADERBOARD_SQL = """
 SELECT 'attacker' AS role, attacker_king AS king, count(*) AS count FROM battles GROUP BY attacker_king
 UNION ALL
