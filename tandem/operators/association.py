@@ -74,6 +74,19 @@ def tail_marginals(
     return counts.groupBy(*by, target).agg(F.sum(count).cast("bigint").alias("tail_count"))
 
 
+def marginals(counts: DataFrame, side: str = "head", by: Sequence[str] = ()) -> DataFrame:
+    """Head (first-position) or tail (second-position) marginal counts.
+
+    ``side="head"`` gives ``source, head_count``; ``side="tail"`` gives
+    ``target, tail_count``.
+    """
+    if side == "head":
+        return head_marginals(counts, by=by)
+    if side == "tail":
+        return tail_marginals(counts, by=by)
+    raise ValueError(f"side must be 'head' or 'tail', not {side!r}")
+
+
 def with_marginals(
     counts: DataFrame,
     *,

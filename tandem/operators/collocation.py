@@ -60,6 +60,18 @@ def g2_collocations(
     return scored.select(*by, F.col(source).alias("source"), F.col(target).alias("target"), "score")
 
 
+def collocations(pairs: DataFrame, algo: str, *, min_support: int = 2, min_llr: float = 1.0) -> DataFrame:
+    """``source, target, score`` by algorithm name: ``"g_2"`` or ``"freq"``.
+
+    The thresholds apply to G2 only; relative frequency keeps every pair.
+    """
+    if algo == "g_2":
+        return g2_collocations(pairs, min_support=min_support, min_llr=min_llr)
+    if algo == "freq":
+        return frequency_collocations(pairs)
+    raise ValueError(f"unknown algorithm {algo!r}; expected 'g_2' or 'freq'")
+
+
 def top_targets(scored: DataFrame, top: int = 5) -> DataFrame:
     """Per source, its ``top`` targets by score, ties by target; ``rank`` from 1."""
     w = Window.partitionBy("source").orderBy(F.desc("score"), F.asc("target"))

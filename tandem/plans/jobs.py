@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.operators.association import valid_pairs
-from tandem.operators.collocation import frequency_collocations, g2_collocations, sort_by_score
+from tandem.operators.collocation import collocations, g2_collocations, sort_by_score
 from tandem.operators.cooccurrence import top_neighbors
 from tandem.operators.reports import defended_sentences, leaderboard, preview
 from tandem.plans.entry_lines import ENTRIES_SQL
@@ -91,10 +91,7 @@ def run_collocation(
         malformed_pairs(lines, ["line_id"]).select("line_id", "value").write.mode(mode).parquet(target)
     if drop_blank:
         pairs = valid_pairs(pairs)
-    if algo == "g_2":
-        scored = g2_collocations(pairs, min_support=min_support, min_llr=min_llr)
-    else:
-        scored = frequency_collocations(pairs)
+    scored = collocations(pairs, algo, min_support=min_support, min_llr=min_llr)
     result = materialize(scored, "collocations")
     write = write_scored_csv if quoted else write_scored_lines
     write(sort_by_score(result), ["source", "target", "score"], output, mode)

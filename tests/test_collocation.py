@@ -233,3 +233,21 @@ def test_results_do_not_depend_on_partitioning(spark):
         pairs = parse_pairs(base.repartition(parts))
         results.append(sorted(tuple(r) for r in g2_collocations(pairs, min_support=2, min_llr=0.0).collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_marginals_and_algorithm_choice(spark):
+    from tandem.operators.association import marginals
+    from tandem.operators.collocation import collocations
+
+    pairs = parse_pairs(lines_df(spark, PAIR_FILE))
+    counts = pair_counts(pairs)
+    heads = {r.source: r.head_count for r in marginals(counts, "head").collect()}
+    tails = {r.target: r.tail_count for r in marginals(counts, "tail").collect()}
+    assert heads == {"the": 4, "best": 1, "of": 1, "times": 1, "worst": 1}
+    assert tails == {"best": 2, "of": 2, "times": 1, "the": 1, "worst": 2}
+    with pytest.raises(ValueError):
+        marginals(counts, "middle")
+    assert collocations(pairs, "freq").count() == 6
+    assert collocations(pairs, "g_2").count() == 2
+    with pytest.raises(ValueError):
+        collocations(pairs, "pmi")
