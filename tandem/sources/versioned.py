@@ -29,15 +29,50 @@ def write_changelog(batch: DataFrame, table: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
 
 
-def read_changelog(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table: for each key, its values from the latest batch."""
+def read_changelog(
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    base: str | None = None,
+) -> DataFrame:
+    """The current table: for each key, its values from the latest batch.
+
+    With ``base``, a table written by :func:`compact_changelog`, only the
+    batches after the ones folded into it are read (the ``batch_id``
+    partition filter prunes the older folders).
+    """
     log = spark.read.parquet(table)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
+    if base is not None:
+        folded = spark.read.parquet(base)
+        last = folded.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            log = log.where(F.col("batch_id") > F.lit(last))
+        log = folded.unionByName(log.select(*folded.columns))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
+def compact_changelog(
+    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], into: str
+) -> int | None:
+    """Write the latest row per key of a changelog to the new table ``into``.
+
+    Each row keeps the ``batch_id`` it came from, so later batches still win
+    when ``into`` is passed as ``base`` to :func:`read_changelog`.  Returns
+    the last batch folded in.  Nothing is deleted: old batch folders are
+    skipped by later reads, and their removal is left to the table's owner.
+    """
+    log = spark.read.parquet(table)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    upto = log.where(F.col("batch_id") <= F.lit(last))
+    latest = upto.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
+    latest.select(*keys, *[F.col("_v")[v].alias(v) for v in [*values, "batch_id"]]).write.parquet(into)
+    return last
+
+
 def versions(spark: SparkSession, table: str) -> list[int]:
     """Complete versions of a versioned table, oldest first."""
     fs, root = _fs(spark, table)

@@ -308,9 +308,7 @@ def start_king_leaderboard(
 
 def read_king_leaderboard(spark: SparkSession, output: str) -> DataFrame:
     """Current ``role, king, count``; null kings form their own group."""
-    log = spark.read.parquet(output)
-    latest = log.groupBy("role", "king").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest
+    return read_changelog(spark, output, ["role", "king"], ["count"])
 
 
 # Hourly G2 with a lateness limit.

@@ -164,3 +164,19 @@ def test_windowed_g2_closes_hours_behind_the_watermark(spark, scratch):
     closed = spark.createDataFrame(first + straggler, PAIR_LINES_SCHEMA)
     exp = {(r.source, r.target): r.score for r in g2_collocations(parse_pairs(closed), min_support=2, min_llr=0.0).collect()}
     assert got == exp
+
+
+def test_changelog_compaction(spark, scratch):
+    from tandem.sources.versioned import compact_changelog, read_changelog, write_changelog
+
+    table = os.path.join(scratch, "log")
+    schema = "source string, target string, pair_count long"
+    write_changelog(spark.createDataFrame([("a", "b", 1), ("b", "c", 1)], schema), table, 0)
+    write_changelog(spark.createDataFrame([("a", "b", 3)], schema), table, 1)
+    base = os.path.join(scratch, "base")
+    assert compact_changelog(spark, table, ["source", "target"], ["pair_count"], base) == 1
+    write_changelog(spark.createDataFrame([("b", "c", 5), ("c", "d", 1)], schema), table, 2)
+    full = {(r.source, r.target): r.pair_count for r in read_changelog(spark, table, ["source", "target"], ["pair_count"]).collect()}
+    fast = {(r.source, r.target): r.pair_count for r in read_changelog(
+        spark, table, ["source", "target"], ["pair_count"], base=base).collect()}
+    assert full == fast == {("a", "b"): 3, ("b", "c"): 5, ("c", "d"): 1}
