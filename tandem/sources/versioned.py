@@ -1,17 +1,23 @@
-"""Result tables updated in place by repeated runs or streaming micro-batches.
+"""Result tables updated by repeated runs or streaming micro-batches.
 
-Two layouts, both idempotent under replay of a micro-batch:
+Two layouts, both safe when a run or a micro-batch is repeated, and neither
+ever deletes anything:
 
 * a *changelog* table: each batch writes the rows whose value changed into
-  its own ``batch_id=<n>`` partition, overwriting it when the batch is re-run;
-  the current table is the latest row per key;
-* a *versioned* table: each batch writes a complete new version into
-  ``version=<n>``; readers take the newest complete version.
+  ``batch_id=<n>/attempt=<id>``; the current table is the latest row per key.
+  A repeated batch adds an identical attempt, which reads the same;
+* a *versioned* table: each run writes a complete new version into
+  ``version=<n>/attempt=<id>``; readers take one complete attempt of the
+  newest complete version.
+
+Spark commits a write only when every task has finished, so a failed attempt
+leaves no data files behind, only its ``_temporary`` folder, which readers skip.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +30,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def attempt_path(base: str) -> str:
+    """A new ``attempt=`` folder under ``base`` (the id always reads as text)."""
+    return posixpath.join(base, f"attempt=r{uuid.uuid4().hex[:16]}")
+
+
 def write_changelog(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows as partition ``batch_id``."""
-    batch.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
+    """Write one micro-batch's changed rows under partition ``batch_id``."""
+    batch.write.parquet(attempt_path(posixpath.join(table, f"batch_id={batch_id}")))
 
 
 def read_changelog(
@@ -73,35 +84,48 @@ def compact_changelog(
     return last
 
 
+def _complete_attempts(spark: SparkSession, folder) -> list[str]:
+    fs, _ = _fs(spark, folder.toString())
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("attempt=") and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
+            done.append(status.getPath().toString())
+    return sorted(done)
+
+
 def versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete versions of a versioned table, oldest first."""
+    """Versions with at least one complete attempt, oldest first."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
+        if name.startswith("version=") and _complete_attempts(spark, status.getPath()):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write a complete version; re-running the same version replaces it."""
-    df.write.mode("overwrite").parquet(posixpath.join(table, f"version={version}"))
+    """Write a complete version as a new attempt; a repeat adds another attempt."""
+    df.write.parquet(attempt_path(posixpath.join(table, f"version={version}")))
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None, schema=None) -> DataFrame | None:
-    """Version ``version`` (default the newest complete one), or None if there is none."""
+    """One complete attempt of ``version`` (default the newest), or None."""
     if version is None:
         found = versions(spark, table)
         if not found:
             return None
         version = found[-1]
+    _, folder = _fs(spark, posixpath.join(table, f"version={version}"))
+    attempts = _complete_attempts(spark, folder)
+    if not attempts:
+        return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(posixpath.join(table, f"version={version}"))
+    return reader.parquet(attempts[0])
 
 
 def previous_version(spark: SparkSession, table: str, before: int) -> int | None:

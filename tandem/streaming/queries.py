@@ -26,6 +26,7 @@ from tandem.session import new_path, path_exists
 from tandem.sources.lines import parse_entries, parse_pairs
 from tandem.sources.tables import table_path
 from tandem.sources.versioned import (
+    attempt_path,
     previous_version,
     read_changelog,
     read_version,
@@ -346,9 +347,9 @@ def start_windowed_g2(
             wide = add_cells(with_marginals(closed, min_support=min_support, by=["window_start"]))
             scored = wide.select("window_start", "source", "target", "pair_count", g2_of_cells(wide).alias("score"))
             kept = scored.where(F.col("score") >= float(min_llr))
-            kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "window_start"
-            ).parquet(output)
+            kept.write.partitionBy("window_start").parquet(
+                attempt_path(posixpath.join(output, f"batch_id={batch_id}"))
+            )
         finally:
             closed.unpersist()
 
@@ -473,7 +474,14 @@ def stream_windowed_g2_watermark(spark: SparkSession, tables_dir: str) -> DataFr
     """Hourly G2 over ``pair_lines`` with a six-hour lateness limit."""
     out, chk = _locations(spark, "stream-windowed-g2")
     run_until_done(start_windowed_g2(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
-    if path_exists(spark, out):
-        return spark.read.parquet(out).select("window_start", "source", "target", "pair_count", "score")
-    schema = "window_start timestamp, source string, target string, pair_count bigint, score double"
-    return spark.createDataFrame([], schema)
+    return read_windowed_g2(spark, out)
+
+
+def read_windowed_g2(spark: SparkSession, output: str) -> DataFrame:
+    """``window_start, source, target, pair_count, score`` of every closed hour."""
+    if not path_exists(spark, output):
+        schema = "window_start timestamp, source string, target string, pair_count bigint, score double"
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(output).select("window_start", "source", "target", "pair_count", "score")
+    # An hour closes in exactly one batch; repeated attempts of it are identical.
+    return rows.dropDuplicates(["window_start", "source", "target"])

@@ -160,7 +160,7 @@ def test_windowed_g2_closes_hours_behind_the_watermark(spark, scratch):
             os.utime(target, (1_770_000_000 + k, 1_770_000_000 + k))
     out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
     sq.run_until_done(sq.start_windowed_g2(pair_line_stream(spark, landing), out, chk, lateness="1 hour", min_support=2, min_llr=0.0))
-    got = {(r.source, r.target): r.score for r in spark.read.parquet(out).collect()}
+    got = {(r.source, r.target): r.score for r in sq.read_windowed_g2(spark, out).collect()}
     closed = spark.createDataFrame(first + straggler, PAIR_LINES_SCHEMA)
     exp = {(r.source, r.target): r.score for r in g2_collocations(parse_pairs(closed), min_support=2, min_llr=0.0).collect()}
     assert got == exp
@@ -180,3 +180,20 @@ def test_changelog_compaction(spark, scratch):
     fast = {(r.source, r.target): r.pair_count for r in read_changelog(
         spark, table, ["source", "target"], ["pair_count"], base=base).collect()}
     assert full == fast == {("a", "b"): 3, ("b", "c"): 5, ("c", "d"): 1}
+
+
+def test_repeated_writes_read_once(spark, scratch):
+    from tandem.sources.versioned import read_changelog, read_version, versions, write_changelog, write_version
+
+    schema = "source string, target string, pair_count long"
+    log, table = os.path.join(scratch, "log"), os.path.join(scratch, "table")
+    batch = spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], schema)
+    # A micro-batch replayed after a failure writes the same rows again.
+    write_changelog(batch, log, 4)
+    write_changelog(batch, log, 4)
+    got = sorted(tuple(r) for r in read_changelog(spark, log, ["source", "target"], ["pair_count"]).collect())
+    assert got == [("a", "b", 2), ("b", "c", 1)]
+    write_version(batch, table, 7)
+    write_version(batch, table, 7)
+    assert versions(spark, table) == [7]
+    assert sorted(tuple(r) for r in read_version(spark, table).collect()) == [("a", "b", 2), ("b", "c", 1)]
