@@ -106,3 +106,29 @@ def test_components_are_closed_under_edges(spark, small):
     for w, v in edges:
         assert comp[w] == comp[v]
     assert all(c in members[c] for c in members)
+
+
+def test_tokens_with_similar_neighbours_lie_close(spark, small):
+    import random
+
+    vec = {r.token: np.array(r.vector) for r in networks.token_embeddings(spark, small).collect()}
+    rows = con_for(small, ["entry_lines"]).sql(COOCCUR_COUNTS_SQL).fetchall()
+    nb = defaultdict(set)
+    sharing = defaultdict(list)
+    for w, v, _ in rows:
+        nb[w].add(v)
+    for w, vs in nb.items():
+        for v in vs:
+            sharing[v].append(w)
+    rng = random.Random(1)
+    close, far = [], []
+    for ws in sharing.values():
+        if 2 <= len(ws) <= 50:
+            a, b = rng.sample(ws, 2)
+            jaccard = len(nb[a] & nb[b]) / len(nb[a] | nb[b])
+            (close if jaccard >= 0.4 else far).append(float(vec[a] @ vec[b]))
+    tokens = sorted(vec)
+    random_pairs = [float(vec[a] @ vec[b]) for a, b in ((rng.choice(tokens), rng.choice(tokens)) for _ in range(2000)) if a != b]
+    assert len(close) >= 20
+    assert np.mean(close) > 0.5 > np.mean(far) > abs(np.mean(random_pairs))
+    assert abs(np.mean(random_pairs)) < 0.05
