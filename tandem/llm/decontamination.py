@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tandem.llm.words import bounded, keyed_texts, same_rows, without_rows, words_of
+from tandem.llm.words import bounded, keyed_texts, matching_rows, same_rows, words_of
 from tandem.session import materialize
 
 #: Term of the posting that each document has just past its last word; it tells the document's length.
@@ -174,4 +174,4 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, length: int = 10) -
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no phrase of the benchmark."""
     hit = benchmark_overlap(docs, benchmark, length).where("n_hit > 0").select("doc_id", "text_key").distinct()
-    return without_rows(docs, hit)
+    return matching_rows(docs, hit, "left_anti")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm import decontamination
+from tandem.llm import decontamination, mixing, near_duplicates, quality_rules, secrets
+from tandem.llm.words import same_rows
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,48 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.col("n_near").cast("long").alias("n_near"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to: three-word shingles, at most three bits apart."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), length=3, radius=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, by known form and by entropy."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def digest(spans: Column) -> Column:
+        known = F.filter(spans, lambda s: s["kind"] != "entropy")
+        return F.struct(
+            *(count(spans, kind) for kind in secrets.KNOWN),
+            F.sha2(listed(known), 256).alias("base_sha256"),
+            listed(spans).alias("spans"),
+        )
+
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    # As the argument of a lambda the list of secrets is computed once, not for each column.
+    return found.select("doc_id", F.inline(F.transform(F.array("secrets"), digest)))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countable faults of each document and whether the quality rules keep it."""
+    judged = quality_rules.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    counts = [F.col(f"verdict.{c}").alias(c) for c in quality_rules.COUNTS]
+    return judged.select(
+        "doc_id", *counts, F.col("verdict.failed").alias("base_failed"), F.col("verdict.kept").alias("kept"), "verdict.probability"
+    )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mixture takes that weighs the sources 3, 1, 2 in turn."""
+    mixture = mixing.mix(_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    taken = mixture.pieces.groupBy("doc_id", "text_key").agg(F.sum("n_words").alias("taken"))
+    return same_rows(mixture.documents, taken, "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    )

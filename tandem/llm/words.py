@@ -22,14 +22,19 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def tokens_of(text: Column) -> Column:
+    """What ASCII white space separates in ``text``, as an array; a null text has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
 def words_of(text: Column) -> Column:
     """The lower-case words of ``text`` as an array; a null text has none."""
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BREAK), "")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, text``: a document's text under a key that tells rows of one doc_id apart."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+def keyed_texts(docs: DataFrame, *also: str) -> DataFrame:
+    """``doc_id, text_key, text`` and ``also``; ``text_key`` tells rows of one doc_id apart."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", *also)
 
 
 def same_rows(left: DataFrame, right: DataFrame, how: str, *also: str) -> DataFrame:
@@ -42,11 +47,13 @@ def same_rows(left: DataFrame, right: DataFrame, how: str, *also: str) -> DataFr
     return left.join(right, on, how).drop(*(f"_{k}" for k in keys))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose ``doc_id, text_key`` is not in ``dropped``."""
-    dropped = dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"))
-    on = docs["doc_id"].eqNullSafe(dropped["_doc_id"]) & (F.xxhash64(docs["text"]) == dropped["_text_key"])
-    return docs.join(dropped, on, "left_anti")
+def matching_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose ``doc_id, text_key`` is in ``rows`` or, with
+    ``how`` as ``left_anti``, is not.
+    """
+    rows = bounded(rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")))
+    on = docs["doc_id"].eqNullSafe(rows["_doc_id"]) & (F.xxhash64(docs["text"]) == rows["_text_key"])
+    return docs.join(rows, on, how)
 
 
 def bounded(df: DataFrame, rows: int = 500_000) -> DataFrame:
@@ -55,3 +62,11 @@ def bounded(df: DataFrame, rows: int = 500_000) -> DataFrame:
     A larger table is left to an ordinary join.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
