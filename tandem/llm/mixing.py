@@ -26,7 +26,7 @@ from tandem.session import materialize
 BLOCK = 128
 SHARD = 1 << 14
 #: Words that are laid out in one task; larger sources are cut into stretches of about this size.
-STRETCH = 1 << 22
+STRETCH = 1 << 18
 
 
 class Mixture(NamedTuple):

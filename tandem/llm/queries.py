@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm import decontamination, mixing, near_duplicates, quality_rules, secrets
+from tandem.llm import (
+    decontamination,
+    html_text,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality_network,
+    quality_rules,
+    secrets,
+    surrogates,
+)
 from tandem.llm.words import same_rows
 
 
@@ -13,6 +24,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether the checksum of the doc_id as text leaves ``part`` when divided by ``parts``."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part).alias("held_out")
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats the benchmark, in runs of ten words."""
     found = decontamination.benchmark_overlap(
@@ -72,3 +88,45 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return same_rows(mixture.documents, taken, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    filters = language.learn(language.training_texts(docs.where(~_held_out(4, 2))))
+    found = language.identify(docs.select("doc_id", "text"), filters)
+    return found.select("doc_id", _held_out(4, 2), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of two thirds of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(~_held_out(3, 1)).select("doc_id", "quality")
+    network = quality_network.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scores = quality_network.score(docs, network)
+    return scores.select("doc_id", _held_out(3, 1), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that each document names or whose notices it contains."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key="corpus")

@@ -42,7 +42,7 @@ ALLOWED = (
 MARK, OTHER = "\x01", "\x02"
 
 
-def _split_at(text: Column, pattern: str) -> Column:
+def split_at(text: Column, pattern: str) -> Column:
     """``text`` cut around the matches of ``pattern``, which have the odd indexes from 0.
 
     A mark character that the text itself holds is taken for another control character.
@@ -119,13 +119,13 @@ def _spans(text: Column, order: int, kind: str, pattern: str, test) -> Column:
         return F.struct(end.alias("at"), (~state["match"]).alias("match"), found.alias("found"))
 
     # Most texts have no match: only the others are cut up.
-    found = F.aggregate(_split_at(text, pattern), start, step, lambda state: state["found"])
+    found = F.aggregate(split_at(text, pattern), start, step, lambda state: state["found"])
     return F.when(_may_hold(text, kind, pattern), found).otherwise(empty)
 
 
 def _masked(text: Column, kind: str, pattern: str, test) -> Column:
     mask = lambda part, i: F.when((i % 2 == 1) & test(part), f"[{kind}]").otherwise(part)
-    return F.array_join(F.transform(_split_at(text, pattern), mask), "")
+    return F.array_join(F.transform(split_at(text, pattern), mask), "")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
