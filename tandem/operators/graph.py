@@ -122,6 +122,6 @@ def pagerank(
         delta = ranks.join(prev.withColumnRenamed("rank", "_r"), "token").agg(
             F.sum(F.abs(F.col("rank") - F.col("_r")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta is None or delta < tol:
+            return ranks
+    raise RuntimeError(f"ranks did not converge in {max_iter} rounds")

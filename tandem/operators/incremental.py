@@ -55,11 +55,24 @@ def merge_day(spark: SparkSession, pairs: DataFrame, table: str, day: dt.date, d
 
 
 def pending_days(spark: SparkSession, pairs: DataFrame, table: str) -> list[dt.date]:
-    """Arrival days not merged yet, oldest first."""
-    days = [r[0] for r in pairs.select(utc_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
-    done = set(versions(spark, table))
-    last = max(done) if done else 0
-    return [d for d in days if _day_number(d) > last]
+    """Arrival days to merge, oldest first: those without a version, and any that gained rows since.
+
+    A version holds all pairs up to its day, so it is out of date if its counts no longer add up to as
+    many; every later version is then out of date too.
+    """
+    counts = pairs.groupBy(utc_date("arrived_at").alias("d")).count().where("d is not null").orderBy("d").collect()
+    done, upto, total = set(versions(spark, table)), {}, 0
+    for day, n in counts:
+        total += n
+        upto[day] = total
+    days = list(upto)
+    merged = [day for day in days if _day_number(day) in done]
+    while merged:
+        stored = read_version(spark, table, _day_number(merged[-1])).agg(F.sum("pair_count")).first()[0] or 0
+        if stored == upto[merged[-1]]:
+            break
+        merged.pop()
+    return days[days.index(merged[-1]) + 1 :] if merged else days
 
 
 def run_incremental(spark: SparkSession, pairs: DataFrame, table: str) -> DataFrame:

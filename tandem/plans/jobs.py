@@ -87,14 +87,16 @@ def run_collocation(
         pairs = strict_pairs(lines)
     else:
         pairs = parse_pairs(lines)
-        target = quarantine or output.rstrip("/") + ".quarantine"
-        malformed_pairs(lines, ["line_id"]).select("line_id", "value").write.mode(mode).parquet(target)
     if drop_blank:
         pairs = valid_pairs(pairs)
     scored = collocations(pairs, algo, min_support=min_support, min_llr=min_llr)
     result = materialize(scored, "collocations")
     write = write_scored_csv if quoted else write_scored_lines
     write(sort_by_score(result), ["source", "target", "score"], output, mode)
+    if not strict:
+        # After the output: a run that stops before it leaves nothing that would refuse the next one.
+        target = quarantine or output.rstrip("/") + ".quarantine"
+        malformed_pairs(lines, ["line_id"]).select("line_id", "value").write.mode(mode).parquet(target)
     return result
 
 
@@ -235,7 +237,7 @@ def scored_pairs_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """G2 collocations of ``pair_lines`` written as text and reloaded."""
     lines = read_named_table(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA)
     trip = roundtrip_scored_pairs(g2_collocations(parse_pairs(lines)), new_path(spark, "scored-pairs-text"))
-    log.info("collocation lines that failed to reload: %d", trip.rejected.count())
+    log.warning("%d collocation lines failed to reload", trip.rejected.count())
     return trip.reloaded
 
 

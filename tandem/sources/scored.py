@@ -16,9 +16,9 @@ from tandem.sources.lines import ParsedLines
 
 # A decimal with optional sign, fraction and exponent, or one of the JVM's
 # spellings of the special doubles.
-_DOUBLE_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+_DOUBLE_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 # An optional sign followed by digits only.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def comma_fields(value: str | Column = "value") -> Column:
@@ -43,7 +43,11 @@ def scored_neighbor_count(value: str | Column = "value") -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def _parse(lines: DataFrame, names: tuple[str, str, str], number: Column, keep: list[str]) -> ParsedLines:
+def _parse(lines: DataFrame, names: tuple[str, str, str], number: Column, keep: list[str], strict: bool) -> ParsedLines:
+    if strict:
+        kind = "double" if names[0] == "source" else "bigint"
+        wrong = F.concat(F.lit("malformed result line: "), F.coalesce("value", F.lit("null")))
+        number = F.coalesce(number, F.raise_error(wrong).cast(kind))
     fields = comma_fields("value")
     staged = lines.select(
         *keep, "value", F.get(fields, 0).alias("_a"), F.get(fields, 1).alias("_b"), number.alias("_n")
@@ -56,16 +60,16 @@ def _parse(lines: DataFrame, names: tuple[str, str, str], number: Column, keep:
     return ParsedLines(parsed, malformed)
 
 
-def parse_scored_pairs(lines: DataFrame, keep: list[str] | None = None) -> ParsedLines:
-    """Saved collocation lines as ``source, target, score double``."""
+def parse_scored_pairs(lines: DataFrame, keep: list[str] | None = None, strict: bool = False) -> ParsedLines:
+    """Saved collocation lines as ``source, target, score double``; ``strict`` fails on a malformed one."""
     keep = keep if keep is not None else ["line_id"]
-    return _parse(lines, ("source", "target", "score"), scored_pair_score("value"), keep)
+    return _parse(lines, ("source", "target", "score"), scored_pair_score("value"), keep, strict)
 
 
-def parse_scored_neighbors(lines: DataFrame, keep: list[str] | None = None) -> ParsedLines:
-    """Saved neighbour lines as ``word, neighbor, score bigint``."""
+def parse_scored_neighbors(lines: DataFrame, keep: list[str] | None = None, strict: bool = False) -> ParsedLines:
+    """Saved neighbour lines as ``word, neighbor, score bigint``; ``strict`` fails on a malformed one."""
     keep = keep if keep is not None else ["line_id"]
-    return _parse(lines, ("word", "neighbor", "score"), scored_neighbor_count("value"), keep)
+    return _parse(lines, ("word", "neighbor", "score"), scored_neighbor_count("value"), keep, strict)
 
 
 def read_scored_pair_files(spark, path: str) -> ParsedLines:

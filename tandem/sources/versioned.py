@@ -85,14 +85,15 @@ def compact_changelog(
 
 
 def _complete_attempts(spark: SparkSession, folder) -> list[str]:
+    """Folders of complete attempts, oldest first."""
     fs, _ = _fs(spark, folder.toString())
     path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     done = []
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
         if name.startswith("attempt=") and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
-            done.append(status.getPath().toString())
-    return sorted(done)
+            done.append((status.getModificationTime(), status.getPath().toString()))
+    return [path for _, path in sorted(done)]
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
@@ -114,7 +115,7 @@ def write_version(df: DataFrame, table: str, version: int) -> None:
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None, schema=None) -> DataFrame | None:
-    """One complete attempt of ``version`` (default the newest), or None."""
+    """The newest complete attempt of ``version`` (default the newest), or None."""
     if version is None:
         found = versions(spark, table)
         if not found:
@@ -125,7 +126,7 @@ def read_version(spark: SparkSession, table: str, version: int | None = None, sc
     if not attempts:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(attempts[0])
+    return reader.parquet(attempts[-1])
 
 
 def previous_version(spark: SparkSession, table: str, before: int) -> int | None:

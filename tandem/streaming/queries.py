@@ -10,6 +10,8 @@ query to the end of the available input and return its result.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from tandem.operators.reports import role_counts
 from tandem.plans.pair_lines import HOURLY_PAIR_COUNTS_SQL, PAIRS_SQL
 from tandem.session import new_path, path_exists
 from tandem.sources.lines import parse_entries, parse_pairs
-from tandem.sources.tables import table_path
+from tandem.sources.tables import ENTRY_LINES_SCHEMA, PAIR_LINES_SCHEMA, table_path
 from tandem.sources.versioned import (
     attempt_path,
     previous_version,
@@ -33,23 +35,30 @@ from tandem.sources.versioned import (
     write_changelog,
     write_version,
 )
-from tandem.streaming.sources import entry_line_stream, file_stream, pair_line_stream
+from tandem.streaming.sources import table_stream
 
 
 _DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a store itself.
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB unless the session chose a store itself.
 
     The default store holds all state in executor memory; RocksDB keeps it on
     local disk with only a cache in memory, which large key spaces (every
-    distinct pair) need.  A checkpoint keeps the store it was created with.
+    distinct pair) need.  A query keeps the store it was started with, and the
+    session's setting is put back afterwards.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+    before = spark.conf.get(key, _DEFAULT_STATE_STORE)
+    if before == _DEFAULT_STATE_STORE:
         spark.conf.set(key, _ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def _trigger(writer, trigger: dict | None):
@@ -261,24 +270,27 @@ def start_first_seen_pairs(
     line_id)`` and the timestamps of the first and the latest micro-batch that
     saw it (Spark fixes ``current_timestamp()`` per micro-batch and restores
     it when a batch is replayed).  The update output of a batch holds every
-    pair it touched; the pairs whose first and latest batch are this one are
-    new, and only those are written, into the batch's own partition.
+    pair it touched; those whose earliest arrival came in this batch are
+    written, into the batch's own partition.  A pair is new the first time; if
+    files come out of order, a later row with ``correction`` sets its earlier
+    arrival right.
     """
     pairs = parse_pairs(lines, ["line_id", "arrived_at"]).withColumn("_batch", F.current_timestamp())
     state = pairs.groupBy("source", "target").agg(
-        F.min(F.struct("arrived_at", "line_id")).alias("first"),
+        F.min(F.struct("arrived_at", "line_id", "_batch")).alias("first"),
         F.min("_batch").alias("_first_batch"),
         F.max("_batch").alias("_last_batch"),
     )
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        new = df.where(F.col("_first_batch") == F.col("_last_batch")).select(
+        earliest = df.where(F.col("first._batch") == F.col("_last_batch")).select(
             "source",
             "target",
             F.col("first.arrived_at").alias("first_arrived_at"),
             F.col("first.line_id").alias("first_line_id"),
+            (F.col("_first_batch") < F.col("_last_batch")).alias("correction"),
         )
-        write_changelog(new, output, batch_id)
+        write_changelog(earliest, output, batch_id)
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
     return _trigger(writer, trigger).start()
@@ -347,9 +359,7 @@ def start_windowed_g2(
             wide = add_cells(with_marginals(closed, min_support=min_support, by=["window_start"]))
             scored = wide.select("window_start", "source", "target", "pair_count", g2_of_cells(wide).alias("score"))
             kept = scored.where(F.col("score") >= float(min_llr))
-            kept.write.partitionBy("window_start").parquet(
-                attempt_path(posixpath.join(output, f"batch_id={batch_id}"))
-            )
+            kept.write.parquet(attempt_path(posixpath.join(output, f"batch_id={batch_id}")))
         finally:
             closed.unpersist()
 
@@ -415,50 +425,55 @@ SELECT 'defender', defender_king, count(*) FROM battles GROUP BY defender_king""
 
 
 def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
-    prefer_rocksdb_state(spark)
     base = new_path(spark, name)
     return posixpath.join(base, "output"), posixpath.join(base, "checkpoint")
 
 
+def _run(spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+    with rocksdb_state(spark):
+        query = start()
+    run_until_done(query)
+
+
 def stream_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running pair counts over ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-pair-counts")
-    run_until_done(start_pair_counts(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    _run(spark, lambda: start_pair_counts(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
     return read_pair_counts(spark, out)
 
 
 def stream_hourly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly pair counts over ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-hourly-pair-counts")
-    run_until_done(start_hourly_pair_counts(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    _run(spark, lambda: start_hourly_pair_counts(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
     return read_hourly_pair_counts(spark, out)
 
 
 def stream_g2_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live G2 collocations over ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-g2")
-    run_until_done(start_g2_collocations(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    _run(spark, lambda: start_g2_collocations(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
     return read_g2_collocations(spark, out)
 
 
 def stream_cooccur_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live top neighbours over ``entry_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-cooccur-top")
-    run_until_done(start_cooccur_top(entry_line_stream(spark, tables_dir, "entry_lines.parquet"), out, chk))
+    _run(spark, lambda: start_cooccur_top(table_stream(spark, tables_dir, "entry_lines", ENTRY_LINES_SCHEMA), out, chk))
     return read_cooccur_top(spark, out)
 
 
 def stream_ingest_pair_lines_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed pair lines landed once per ``line_id``."""
     out, chk = _locations(spark, "stream-ingest")
-    run_until_done(start_ingest_pair_lines_once(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    _run(spark, lambda: start_ingest_pair_lines_once(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
     return spark.read.parquet(out)
 
 
 def stream_first_seen_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's first arrival in ``pair_lines`` read as a stream."""
     out, chk = _locations(spark, "stream-first-seen")
-    run_until_done(start_first_seen_pairs(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    _run(spark, lambda: start_first_seen_pairs(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
     return read_first_seen_pairs(spark, out)
 
 
@@ -466,14 +481,14 @@ def stream_king_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attacker and defender counts over ``battles`` read as a stream."""
     schema = spark.read.parquet(table_path(tables_dir, "battles")).schema
     out, chk = _locations(spark, "stream-kings")
-    run_until_done(start_king_leaderboard(file_stream(spark, tables_dir, schema, "battles.parquet"), out, chk))
+    _run(spark, lambda: start_king_leaderboard(table_stream(spark, tables_dir, "battles", schema), out, chk))
     return read_king_leaderboard(spark, out)
 
 
 def stream_windowed_g2_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly G2 over ``pair_lines`` with a six-hour lateness limit."""
     out, chk = _locations(spark, "stream-windowed-g2")
-    run_until_done(start_windowed_g2(pair_line_stream(spark, tables_dir, "pair_lines.parquet"), out, chk))
+    _run(spark, lambda: start_windowed_g2(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
     return read_windowed_g2(spark, out)
 
 

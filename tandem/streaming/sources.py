@@ -27,6 +27,16 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The table ``<name>.parquet`` in ``tables_dir``, a single file or a folder of part files, as a stream.
+
+    ``batch_bytes`` bounds each micro-batch by size, so many small files make few batches.
+    """
+    reader = spark.readStream.format("parquet").schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # As a pattern the path may name a file; a plain path has to be a folder.
+    return reader.load(f"{tables_dir}/{name}.parque[t]")
+
+
 def pair_line_stream(spark: SparkSession, folder: str, glob: str = "pair_lines*.parquet", **kw) -> DataFrame:
     """Landed pair-line files as a stream."""
     return file_stream(spark, folder, PAIR_LINES_SCHEMA, glob, **kw)

@@ -23,17 +23,24 @@ from tandem.operators.collocation import (
 )
 from tandem.sources.lines import malformed_pairs, parse_pairs
 
-PAIR_FILE = ["the best", "best of", "of times", "times the", "the worst", "worst of", "the best", "the worst"]
+PAIR_FILE = ["rain falls", "falls on", "on roofs", "rain stops", "rain falls", "roofs leak", "rain stops", "stops at", "at dusk"]
+
+
+def expected(lines):
+    """Cells, frequency and G2 of each pair of two-token lines, worked out by hand."""
+    pairs = Counter(tuple(line.split()[:2]) for line in lines)
+    n, out = len(lines), {}
+    for (a, b), k in pairs.items():
+        row = sum(v for (x, _), v in pairs.items() if x == a)
+        column = sum(v for (_, y), v in pairs.items() if y == b)
+        cells = (k, row - k, column - k, n - row - column + k)
+        sums = (row * column, row * (n - column), (n - row) * column, (n - row) * (n - column))
+        g2 = 2 * sum(c * math.log(c * n / rc) for c, rc in zip(cells, sums) if c)
+        out[(a, b)] = (*cells, k / n, round(g2, 8))
+    return out
+
 
-# Expected cells, frequency and G2 (support 1) for each pair of PAIR_FILE.
-EXPECTED = {
-    ("of", "times"): (1, 0, 0, 7, 0.125, 6.02832258),
-    ("times", "the"): (1, 0, 0, 7, 0.125, 6.02832258),
-    ("the", "best"): (2, 2, 0, 4, 0.25, 3.45218487),
-    ("the", "worst"): (2, 2, 0, 4, 0.25, 3.45218487),
-    ("best", "of"): (1, 0, 1, 6, 0.125, 3.25573386),
-    ("worst", "of"): (1, 0, 1, 6, 0.125, 3.25573386),
-}
+EXPECTED = expected(PAIR_FILE)
 
 
 def lines_df(spark, values):
@@ -57,23 +64,13 @@ def test_g2_support_one_and_defaults(spark):
     assert loose == {k: v[5] for k, v in EXPECTED.items()}
     # Marginals come from all pairs, so the survivors keep their scores.
     strict = {(r.source, r.target): r.score for r in g2_collocations(pairs).collect()}
-    assert strict == {("the", "best"): 3.45218487, ("the", "worst"): 3.45218487}
+    assert strict == {pair: EXPECTED[pair][5] for pair in [("rain", "falls"), ("rain", "stops")]}
 
 
 def test_first_two_tokens_of_list_lines(spark):
-    lines = [
-        "entry1 apple orange mango strawberry",
-        "entry2 pear jackfruit guava strawberry",
-        "entry3 orange mango banana",
-        "entry4 jackfruit guava pomegranate",
-    ]
+    lines = ["k1 red blue", "k2 pink grey white", "k3 blue", "k4 green red red", "k5 black white"]
     scores = {(r.source, r.target): r.score for r in g2_collocations(parse_pairs(lines_df(spark, lines)), min_support=1).collect()}
-    assert scores == {
-        ("entry1", "apple"): 4.49868116,
-        ("entry2", "pear"): 4.49868116,
-        ("entry3", "orange"): 4.49868116,
-        ("entry4", "jackfruit"): 4.49868116,
-    }
+    assert scores == {pair: values[5] for pair, values in expected(lines).items()}
 
 
 @pytest.mark.parametrize(
@@ -194,7 +191,7 @@ def test_raising_support_keeps_scores(spark):
 
 
 def test_association_table_laws(spark):
-    pairs = parse_pairs(lines_df(spark, PAIR_FILE + ["of the", "the of"]))
+    pairs = parse_pairs(lines_df(spark, PAIR_FILE + ["on rain", "rain on"]))
     rows = association_table(pair_counts(pairs)).collect()
     assert math.isclose(sum(r.frequency for r in rows), 1.0)
     for r in rows:
@@ -243,11 +240,11 @@ def test_marginals_and_algorithm_choice(spark):
     counts = pair_counts(pairs)
     heads = {r.source: r.head_count for r in marginals(counts, "head").collect()}
     tails = {r.target: r.tail_count for r in marginals(counts, "tail").collect()}
-    assert heads == {"the": 4, "best": 1, "of": 1, "times": 1, "worst": 1}
-    assert tails == {"best": 2, "of": 2, "times": 1, "the": 1, "worst": 2}
+    assert heads == {"rain": 4, "falls": 1, "on": 1, "roofs": 1, "stops": 1, "at": 1}
+    assert tails == {"falls": 2, "on": 1, "roofs": 1, "stops": 2, "leak": 1, "at": 1, "dusk": 1}
     with pytest.raises(ValueError):
         marginals(counts, "middle")
-    assert collocations(pairs, "freq").count() == 6
+    assert collocations(pairs, "freq").count() == 7
     assert collocations(pairs, "g_2").count() == 2
     with pytest.raises(ValueError):
         collocations(pairs, "pmi")

@@ -147,6 +147,13 @@ def test_incremental_counts_idempotent_and_resumable(spark, scratch):
         if len(f) >= 2:
             exp[(f[0], f[1])] += 1
     assert final == dict(exp)
+    # A merged day gains rows later: it and the days after it are merged again.
+    late = spark.createDataFrame([("a", "b", pair_rows()[1][4])] * 3, "source string, target string, arrived_at timestamp")
+    grown = pairs.select("source", "target", "arrived_at").unionByName(late)
+    assert pending_days(spark, grown, table) == days[1:]
+    again = {(r.source, r.target): r.pair_count for r in run_incremental(spark, grown, table).collect()}
+    assert again == {**exp, ("a", "b"): exp[("a", "b")] + 3}
+    assert pending_days(spark, grown, table) == []
 
 
 def python_merge(docs, passes, min_support, min_llr):

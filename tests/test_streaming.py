@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tandem.operators.collocation import g2_collocations
@@ -197,3 +198,23 @@ def test_repeated_writes_read_once(spark, scratch):
     write_version(batch, table, 7)
     assert versions(spark, table) == [7]
     assert sorted(tuple(r) for r in read_version(spark, table).collect()) == [("a", "b", 2), ("b", "c", 1)]
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_tables_of_part_files_are_read_whole(spark, scratch, parts):
+    rows = spark.createDataFrame(pair_rows(), PAIR_LINES_SCHEMA)
+    rows.repartition(parts).write.parquet(os.path.join(scratch, "pair_lines.parquet"))
+    assert counts_of(sq.stream_pair_counts(spark, scratch)) == {
+        (r.source, r.target): r["count"] for r in parse_pairs(rows).groupBy("source", "target").count().collect()
+    }
+    assert sq.stream_first_seen_pairs(spark, scratch).count() == parse_pairs(rows).distinct().count()
+
+
+def test_first_arrival_is_corrected_when_files_come_out_of_order(spark, scratch):
+    landing, out, chk = (os.path.join(scratch, x) for x in ("landing", "out", "chk"))
+    for hour in (5, 0, 3):  # made-up arrivals, the earliest in the second file
+        row = (hour, "f", hour, None, T0 + dt.timedelta(hours=hour), "a b")
+        spark.createDataFrame([row], PAIR_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        sq.run_until_done(sq.start_first_seen_pairs(pair_line_stream(spark, landing, "*.parquet"), out, chk))
+    assert [r.first_line_id for r in sq.read_first_seen_pairs(spark, out).collect()] == [0]
+    assert sorted((r.first_line_id, r.correction) for r in spark.read.parquet(out).collect()) == [(0, True), (5, False)]
