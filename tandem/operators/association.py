@@ -7,9 +7,11 @@ partial (map-side) aggregation, so a hot pair or token costs one row per map
 task in the shuffle, however often it occurs.
 
 Marginals and the total always come from *all* pairs, before any support
-threshold, and are attached with equi-joins (which adaptive execution can split
-when a token is skewed) and a one-row scalar subquery for the total.  Nothing
-is collected to the Spark driver.
+threshold, and are attached with equi-joins and a one-row scalar subquery for
+the total.  Nothing is collected to the Spark driver.  Adaptive execution can
+split a join where one token has very many partners only if both sides come
+straight from a shuffle; ``split_hot`` writes counts and marginals first so that
+they do.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandem.functions.scoring import contingency_cells, g2_score, relative_frequency
+from tandem.session import materialize
 
 
 def valid_pairs(pairs: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
@@ -94,17 +97,24 @@ def with_marginals(
     source: str = "source",
     target: str = "target",
     by: Sequence[str] = (),
+    split_hot: bool = False,
 ) -> DataFrame:
     """Counts with ``head_count``, ``tail_count`` and ``total`` attached.
 
     Marginals and the total are taken from all of ``counts``; ``min_support``
     then prunes the pair branch only, before the joins, so that rare pairs
     never travel through them.  With ``by`` columns (a day, say) every
-    marginal and total is taken within each group alone.
+    marginal and total is taken within each group alone.  With ``split_hot``
+    the counts and marginals are written to the shared folder first, which lets
+    tokens with very many partners be joined by several tasks.
     """
     by = list(by)
+    if split_hot:
+        counts = materialize(counts, "pair-counts")
     heads = head_marginals(counts, source, by=by)
     tails = tail_marginals(counts, target, by=by)
+    if split_hot:
+        heads, tails = materialize(heads, "head-marginals"), materialize(tails, "tail-marginals")
     kept = counts if min_support is None else counts.where(F.col("pair_count") >= min_support)
     joined = kept.join(heads, [*by, source]).join(tails, [*by, target])
     if by:
@@ -122,9 +132,11 @@ def add_cells(df: DataFrame) -> DataFrame:
     return df.withColumns({"k11": k11, "k12": k12, "k21": k21, "k22": k22})
 
 
-def contingency_table(counts: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
+def contingency_table(
+    counts: DataFrame, source: str = "source", target: str = "target", split_hot: bool = False
+) -> DataFrame:
     """``source, target, k11, k12, k21, k22`` for every distinct pair."""
-    return add_cells(with_marginals(counts, source=source, target=target)).select(
+    return add_cells(with_marginals(counts, source=source, target=target, split_hot=split_hot)).select(
         source, target, "k11", "k12", "k21", "k22"
     )
 
@@ -134,9 +146,11 @@ def g2_of_cells(df: DataFrame) -> Column:
     return g2_score("k11", "k12", "k21", "k22")
 
 
-def association_table(counts: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
+def association_table(
+    counts: DataFrame, source: str = "source", target: str = "target", split_hot: bool = False
+) -> DataFrame:
     """Every pair with its counts, marginals, total, frequency and G2; no thresholds."""
-    wide = add_cells(with_marginals(counts, source=source, target=target))
+    wide = add_cells(with_marginals(counts, source=source, target=target, split_hot=split_hot))
     return wide.select(
         source,
         target,

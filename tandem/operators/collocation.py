@@ -38,10 +38,13 @@ def scored_pairs(
     source: str = "source",
     target: str = "target",
     by: Sequence[str] = (),
+    split_hot: bool = False,
 ) -> DataFrame:
     """Kept pairs with all intermediate columns: counts, marginals, cells, score."""
     counts = pair_counts(pairs, source, target, by=by)
-    wide = add_cells(with_marginals(counts, min_support=min_support, source=source, target=target, by=by))
+    wide = add_cells(
+        with_marginals(counts, min_support=min_support, source=source, target=target, by=by, split_hot=split_hot)
+    )
     scored = wide.withColumn("score", g2_of_cells(wide))
     return scored.where(F.col("score") >= F.lit(float(min_llr)))
 
@@ -54,9 +57,12 @@ def g2_collocations(
     source: str = "source",
     target: str = "target",
     by: Sequence[str] = (),
+    split_hot: bool = False,
 ) -> DataFrame:
     """``*by, source, target, score``: G2 collocations with support and score thresholds."""
-    scored = scored_pairs(pairs, min_support=min_support, min_llr=min_llr, source=source, target=target, by=by)
+    scored = scored_pairs(
+        pairs, min_support=min_support, min_llr=min_llr, source=source, target=target, by=by, split_hot=split_hot
+    )
     return scored.select(*by, F.col(source).alias("source"), F.col(target).alias("target"), "score")
 
 
@@ -66,7 +72,7 @@ def collocations(pairs: DataFrame, algo: str, *, min_support: int = 2, min_llr:
     The thresholds apply to G2 only; relative frequency keeps every pair.
     """
     if algo == "g_2":
-        return g2_collocations(pairs, min_support=min_support, min_llr=min_llr)
+        return g2_collocations(pairs, min_support=min_support, min_llr=min_llr, split_hot=True)
     if algo == "freq":
         return frequency_collocations(pairs)
     raise ValueError(f"unknown algorithm {algo!r}; expected 'g_2' or 'freq'")

@@ -51,9 +51,9 @@ def window_pairs(
             F.lit(None).cast("string").alias("neighbor"),
         ).where(F.lit(False))
     size = F.size(children)
-    staged = lists.where(F.col(children).isNotNull() & (size > 1)).select(
-        *keep, F.col(children).alias("_c"), F.explode(_offsets(size, n)).alias("_d")
-    )
+    # Not a filter: Spark would move it, and the splitting of the text with it, below a repartition.
+    offsets = F.when(size > 1, _offsets(size, n))
+    staged = lists.select(*keep, F.col(children).alias("_c"), F.explode(offsets).alias("_d"))
     lo = F.greatest(F.lit(1), 1 - F.col("_d"))
     hi = F.least(F.size("_c"), F.size("_c") - F.col("_d"))
     expanded = staged.select(*keep, "_c", "_d", F.explode(F.sequence(lo, hi)).alias("_i"))

@@ -36,7 +36,7 @@ def approx_heavy_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of kept G2 scores."""
-    return score_quantiles(g2_collocations(pairs_of(spark, tables_dir)), (0.5, 0.9, 0.99))
+    return score_quantiles(g2_collocations(pairs_of(spark, tables_dir), split_hot=True), (0.5, 0.9, 0.99))
 
 
 APPROX_DISTINCT_NEIGHBORS_SQL = ENTRIES_SQL + """

@@ -111,7 +111,7 @@ SELECT source, target, g2 AS score FROM scored WHERE k >= 2 AND g2 >= 1.0"""
 
 def entry_children_g2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """G2 collocations of each child followed directly by the next."""
-    return g2_collocations(adjacent_pairs(entries_of(spark, tables_dir), "children"))
+    return g2_collocations(adjacent_pairs(entries_of(spark, tables_dir), "children"), split_hot=True)
 
 
 COOCCUR_LLR_INDICATORS_SQL = ENTRIES_SQL + """,

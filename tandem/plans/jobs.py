@@ -236,7 +236,7 @@ def roundtrip_scored_neighbors(ranked: DataFrame, path: str) -> RoundTrip:
 def scored_pairs_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """G2 collocations of ``pair_lines`` written as text and reloaded."""
     lines = read_named_table(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA)
-    trip = roundtrip_scored_pairs(g2_collocations(parse_pairs(lines)), new_path(spark, "scored-pairs-text"))
+    trip = roundtrip_scored_pairs(g2_collocations(parse_pairs(lines), split_hot=True), new_path(spark, "scored-pairs-text"))
     log.warning("%d collocation lines failed to reload", trip.rejected.count())
     return trip.reloaded
 

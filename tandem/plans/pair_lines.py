@@ -150,7 +150,7 @@ SELECT source, target, k AS k11, h - k AS k12, t - k AS k21, n - h - t + k AS k2
 
 def contingency_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2x2 contingency table of every distinct pair."""
-    return contingency_table(pair_counts(pairs_of(spark, tables_dir)))
+    return contingency_table(pair_counts(pairs_of(spark, tables_dir)), split_hot=True)
 
 
 PAIR_ASSOCIATION_TABLE_SQL = SCORED_SQL + """
@@ -160,7 +160,7 @@ SELECT source, target, k AS pair_count, h AS head_count, t AS tail_count, n AS t
 
 def pair_association_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair's counts, marginals, total, frequency and G2, unthresholded."""
-    return association_table(pair_counts(pairs_of(spark, tables_dir)))
+    return association_table(pair_counts(pairs_of(spark, tables_dir)), split_hot=True)
 
 
 COLLOC_G2_SQL = SCORED_SQL + """
@@ -182,7 +182,7 @@ QUALIFY rank <= 5"""
 
 def top_targets_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each source token, its five most strongly associated targets by G2."""
-    scored = scored_pairs(pairs_of(spark, tables_dir))
+    scored = scored_pairs(pairs_of(spark, tables_dir), split_hot=True)
     return top_targets(scored, 5).select("source", "target", "pair_count", "score", "rank")
 
 
@@ -233,7 +233,7 @@ SELECT day, source, target, g2 AS score FROM scored WHERE k >= 2 AND g2 >= 1.0""
 def daily_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """G2 collocations computed within each UTC day of writing time alone."""
     pairs = pairs_of(spark, tables_dir, ["logged_at"]).where(F.col("logged_at").isNotNull())
-    return g2_collocations(pairs.withColumn("day", utc_date("logged_at")), by=["day"])
+    return g2_collocations(pairs.withColumn("day", utc_date("logged_at")), by=["day"], split_hot=True)
 
 
 PAIR_LINES_QUALITY_REPORT_SQL = """

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.functions.text import entry_line_fields, pair_line_field_count, pair_line_fields
+from tandem.functions.text import entry_line_fields, pair_line_field_count, pair_line_fields, strip_trailing_spaces
 
 
 class ParsedLines(NamedTuple):
@@ -43,14 +43,13 @@ def parse_pairs(lines: DataFrame, keep: list[str] | None = None, value: str = "v
     Repeated lines are kept: every line counts.
     """
     keep = [c for c in (keep or []) if c != value]
-    fields = pair_line_fields(value)
+    # A line has two fields exactly when a space is left in it, which is cheaper to test than to split.
+    # The split never yields null tokens; saying so lets every branch of a plan share one scan and exchange.
+    token = lambda i: F.coalesce(F.get("_f", i), F.lit(""))
     return (
-        lines.select(*keep, fields.alias("_f"))
-        .where(F.size("_f") >= 2)
-        .select(*keep, F.get("_f", 0).alias("source"), F.get("_f", 1).alias("target"))
-        # The split never yields null tokens; saying so lets every branch of a
-        # plan share one scan and one exchange.
-        .where(F.col("source").isNotNull() & F.col("target").isNotNull())
+        lines.where(strip_trailing_spaces(value).contains(" "))
+        .select(*keep, pair_line_fields(value).alias("_f"))
+        .select(*keep, token(0).alias("source"), token(1).alias("target"))
     )
 
 

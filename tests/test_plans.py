@@ -74,3 +74,33 @@ def test_no_python_evaluation(spark, tables):
 def test_no_unpartitioned_window(spark, tables):
     text = plan(entry_lines.cooccur_top(spark, tables))
     assert "SinglePartition" not in text
+
+
+def test_hot_tokens_are_joined_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from tandem.operators.association import pair_counts, with_marginals
+
+    # Half of all pairs, each different, start with one token.
+    token = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), F.col("id") % 5000))
+    pairs = spark.range(200_000).select(token.alias("source"), F.concat(F.lit("t"), "id").alias("target"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, setting in settings.items():
+            spark.conf.set(key, setting)
+        assert "skew=true" in executed(with_marginals(pair_counts(pairs), split_hot=True))
+    finally:
+        for key, setting in before.items():
+            spark.conf.unset(key) if setting is None else spark.conf.set(key, setting)
+
+
+def test_pair_lines_are_split_once(spark, tables):
+    text = executed(pair_lines.pairs_of(spark, tables))
+    assert text.count("split(") == 1
