@@ -9,6 +9,7 @@ so its first real token becomes a child.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tandem.operators.adjacency import adjacent_pairs
 from tandem.operators.collocation import frequency_collocations, g2_collocations
@@ -20,6 +21,7 @@ from tandem.operators.cooccurrence import (
     window_pairs,
 )
 from tandem.operators.quality import entry_lines_quality
+from tandem.operators.recommendations import recommend
 from tandem.plans.pair_lines import G2_CTES
 from tandem.session import materialize
 from tandem.sources.lines import parse_entries
@@ -169,3 +171,28 @@ SELECT source, target, count(*)::DOUBLE / (SELECT count(*) FROM pairs)::DOUBLE A
 def entry_children_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each child followed directly by another among all such pairs."""
     return frequency_collocations(adjacent_pairs(entries_of(spark, tables_dir), "children"))
+
+
+CHILD_RECOMMENDATION_SQL = (
+    "WITH indicators AS (" + COOCCUR_LLR_INDICATORS_SQL + "), parents AS (" + ENTRIES_SQL + """
+SELECT parent, children FROM entries WHERE parent <> ''
+), owned AS (
+  SELECT DISTINCT parent, unnest(children) AS child FROM parents
+), candidates AS (
+  SELECT parent, neighbor AS child, sum(g2::DECIMAL(28, 8)) AS score, count(*) AS support
+  FROM owned JOIN indicators ON word = child GROUP BY ALL
+)
+SELECT parent, child, score::DOUBLE AS score, support,
+       row_number() OVER (PARTITION BY parent ORDER BY c.score DESC, child)::BIGINT AS rank
+FROM candidates c ANTI JOIN owned USING (parent, child) QUALIFY rank <= 5"""
+)
+
+
+def child_recommendation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each parent, five children that it lacks and that go with those it has.
+
+    Both the indicators and the suggestions are written as tables under the shared folder.
+    """
+    indicators = materialize(cooccur_llr_indicators(spark, tables_dir), "indicators")
+    owned = entries_of(spark, tables_dir).where("parent != ''").select("parent", F.explode("children").alias("child"))
+    return materialize(recommend(owned, indicators), "suggested-children")

@@ -24,6 +24,7 @@ from tandem.operators.association import (
 )
 from tandem.operators.collocation import avoiding_pairs, g2_collocations, scored_pairs, top_targets
 from tandem.operators.quality import lateness_report, pair_lines_quality
+from tandem.operators.trends import trending_pairs
 from tandem.session import materialize, new_path
 from tandem.sources.lines import malformed_pairs, parse_pairs
 from tandem.sources.tables import PAIR_LINES_SCHEMA, read_named_table
@@ -267,3 +268,38 @@ FROM d GROUP BY day"""
 def pair_lines_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day: lines arriving late, ahead of their writing time, or undated."""
     return lateness_report(pair_lines(spark, tables_dir))
+
+
+DAILY_TRENDING_PAIRS_SQL = PAIRS_SQL + """,
+dp AS (SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, source, target FROM pairs WHERE logged_at IS NOT NULL),
+counts AS (SELECT day, source, target, count(*) AS k FROM dp GROUP BY ALL),
+total AS (SELECT day, count(*) AS n FROM dp GROUP BY ALL),
+spans AS (
+  SELECT t.day, t.n AS day_total, sum(p.n) AS before_total
+  FROM total t JOIN total p ON p.day >= t.day - 7 AND p.day < t.day GROUP BY ALL
+), both_counts AS (
+  SELECT c.day, c.source, c.target, c.k AS day_count, coalesce(sum(p.k), 0)::BIGINT AS before_count
+  FROM counts c LEFT JOIN counts p
+    ON p.source = c.source AND p.target = c.target AND p.day >= c.day - 7 AND p.day < c.day
+  WHERE c.k >= 2 GROUP BY ALL
+), cells AS (
+  SELECT *, day_count::DOUBLE AS a, (day_total - day_count)::DOUBLE AS b, before_count::DOUBLE AS c2,
+         (before_total - before_count)::DOUBLE AS d, (day_total + before_total)::DOUBLE AS n
+  FROM both_counts JOIN spans USING (day)
+  WHERE day_count::HUGEINT * before_total > before_count::HUGEINT * day_total
+), scored AS (
+  SELECT day, source, target, day_count, before_count, round(greatest(2 * (
+      (CASE WHEN a = 0 THEN 0 ELSE a * ln(a * n / ((a + b) * (a + c2))) END)
+    + (CASE WHEN b = 0 THEN 0 ELSE b * ln(b * n / ((a + b) * (b + d))) END)
+    + (CASE WHEN c2 = 0 THEN 0 ELSE c2 * ln(c2 * n / ((c2 + d) * (a + c2))) END)
+    + (CASE WHEN d = 0 THEN 0 ELSE d * ln(d * n / ((c2 + d) * (b + d))) END)), 0), 8) AS score
+  FROM cells
+)
+SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, source, target)::BIGINT AS rank
+FROM scored WHERE score >= 1.0 QUALIFY rank <= 20"""
+
+
+def daily_trending_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each UTC day's twenty pairs that surge most against the seven days before."""
+    pairs = pairs_of(spark, tables_dir, ["logged_at"]).where(F.col("logged_at").isNotNull())
+    return trending_pairs(pairs.select(utc_date("logged_at").alias("day"), "source", "target"))
