@@ -205,6 +205,17 @@ def test_phrase_merging_matches_brute_force(spark):
     assert phrases.get("new york city hall") == 4
 
 
+def test_phrases_grow_until_no_strong_pair_is_left(spark):
+    rng = random.Random(3)
+    long = "the house at the end of our road".split()
+    docs = [[f"w{rng.randrange(30)}" for _ in range(5)] + long + [f"w{rng.randrange(30)}" for _ in range(4)] for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, tokens array<string>")
+    merged = {r.doc_id: r.tokens for r in merge_phrases(df, min_support=10, min_llr=10.0).collect()}
+    assert [merged[i] for i in range(len(docs))] == python_merge(docs, 20, 10, 10.0)
+    assert all(" ".join(merged[i]) == " ".join(docs[i]) for i in merged)
+    assert max(len(token.split()) for tokens in merged.values() for token in tokens) > 4
+
+
 def test_embeddings_separate_clusters(spark):
     # Two made-up item families that never share neighbours.
     rng = random.Random(5)

@@ -81,7 +81,8 @@ def test_pagerank_matches_numpy(spark, small):
 def test_phrase_merging_on_documents(spark, small):
     texts = con_for(small, ["documents"]).sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall()
     docs = [re.findall(r"[^ \t\n\x0b\f\r]+", t or "") for _, t in texts]
-    merged = python_merge(docs, 2, 5, 10.83)
+    # More passes than needed: once no strong pair is left, a pass changes nothing.
+    merged = python_merge(docs, 40, 5, 10.83)
     exp = Counter(tok for d in merged for tok in d if " " in tok)
     got = {r.phrase: (r.words, r.occurrences) for r in corpora.phrase_merging(spark, small).collect()}
     assert got == {p: (len(p.split(" ")), n) for p, n in exp.items()}
