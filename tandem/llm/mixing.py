@@ -6,25 +6,26 @@ so every shard is a fair sample and the totals come out exact.  The n-th draw fr
 block that a keyed pseudorandom permutation of its block numbers puts at place n: no block is taken a
 second time before all were taken once, and reruns agree.  Slots and blocks are joined by number.
 
-Only one row per source passes through the Spark driver.
+Only a row per source, and one per thousand shards, pass through the Spark driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tandem.llm.words import keyed_texts, same_rows, tokens_of
 from tandem.session import materialize
 
-#: Words in a block, and blocks in a shard.
+#: Words in a block, blocks in a shard, and shards whose blocks are drawn together first.
 BLOCK = 128
 SHARD = 1 << 14
+GROUP = 1 << 10
 #: Words that are laid out in one task; larger sources are cut into stretches of about this size.
 STRETCH = 1 << 18
 
@@ -58,26 +59,49 @@ def targets(sizes: Sequence[int], weights: Sequence[float], share: float, most:
         left -= sum(given[i] for i in full)
 
 
-def draws(quotas: Sequence[int], seed: int) -> list[tuple[int, int, int, int, int]]:
-    """``shard, number, first, count, slot``: shard after shard draws blocks from the sources' quotas.
+def draws(quotas: Sequence[int], size: int, *seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``i, before, taken``: turn after turn draws ``size`` blocks from what is left of the sources' quotas.
 
-    ``number`` is the source, ``first`` its draws before this shard and ``slot`` the first slot they fill.
+    ``taken`` has the blocks of each source in turn ``i``, ``before`` those of all earlier turns.
     """
-    left, out = np.array(quotas, np.int64), []
-    for shard in range(-(-int(left.sum()) // SHARD)):
-        rng, taken = np.random.default_rng([seed, shard]), np.zeros_like(left)
-        room = min(SHARD, int(left.sum()))
+    quotas = np.array(quotas, np.int64)
+    left = quotas.copy()
+    for i in range(-(-int(left.sum()) // size)):
+        rng, taken = np.random.default_rng([*seed, i]), np.zeros_like(left)
+        room = min(size, int(left.sum()))
         while room:
             rest = left - taken
             drawn = np.minimum(rng.multinomial(room, rest / rest.sum()), rest)
             taken += drawn
             room -= int(drawn.sum())
-        slots = np.cumsum(taken) - taken
-        out += [
-            (shard, i, int(quotas[i] - left[i]), int(n), int(slots[i])) for i, n in enumerate(taken) if n
-        ]
+        yield i, quotas - left, taken
         left -= taken
-    return out
+
+
+def shards(spark: SparkSession, quotas: Sequence[int], seed: int) -> DataFrame:
+    """``shard, number, before, count, slot``: the blocks that each shard draws from each source.
+
+    ``number`` is the source, ``before`` its draws in earlier shards and ``slot`` the first slot they fill.
+    Groups of shards draw first; tasks then deal each group's blocks to its shards.
+    """
+    groups = [(i, before.tolist(), taken.tolist()) for i, before, taken in draws(quotas, SHARD * GROUP, seed)]
+    names = ["shard", "number", "before", "count", "slot"]
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, earlier, quota in batch.itertuples(index=False):
+                rows = [
+                    (group * GROUP + i, number, earlier[number] + before[number], taken[number], taken[:number].sum())
+                    for i, before, taken in draws(quota, SHARD, seed, group)
+                    for number in np.flatnonzero(taken)
+                ]
+                yield pd.DataFrame(rows, columns=names)
+
+    dealt = spark.createDataFrame(groups, "group int, before array<long>, taken array<long>").mapInPandas(
+        deal, "shard int, number int, before long, count long, slot long"
+    )
+    # A few short rows stand for very many slots: a given number of partitions keeps them apart.
+    return dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "number")
 
 
 def permuted(place: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -164,11 +188,10 @@ def mix(
     def block_at(place: pd.Series, n: pd.Series, key: pd.Series) -> pd.Series:
         return pd.Series(permuted(place.to_numpy(), n.to_numpy(), key.to_numpy()))
 
-    drawn = spark.createDataFrame(draws(quotas, seed), "shard int, number int, before long, count long, slot long")
     nth = F.posexplode(F.sequence(F.col("before"), F.col("before") + F.col("count") - 1)).alias("i", "nth")
     turn = F.floor(F.col("nth") / F.col("blocks"))
     slots = (
-        drawn.join(F.broadcast(sources.select("number", "blocks")), "number")
+        shards(spark, quotas, seed).join(F.broadcast(sources.select("number", "blocks")), "number")
         .select("shard", "number", "blocks", "slot", nth)
         .select(
             "shard", "number", (F.col("slot") + F.col("i")).alias("slot"),

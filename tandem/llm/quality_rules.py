@@ -109,12 +109,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int, rate: float, decay: floa
     return w, b
 
 
-def fit(texts: list[bytes], good: list[int]) -> Model:
-    """A model of ``good`` (1 or 0), calibrated on every fourth text; without both labels, a constant."""
+def fit(vectors: list[np.ndarray], good: list[int]) -> Model:
+    """A model of ``good`` (1 or 0), calibrated on every fourth vector; without both labels, a constant."""
     y = np.array(good, np.float32)
     if len(set(good)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 0.0, 5.0 if not len(y) or y[0] else -5.0)
-    x = np.stack([vector(t) for t in texts])
+    x = np.stack(vectors)
     scale = np.sqrt((x**2).mean(axis=0)) + np.float32(1e-4)
     x /= scale
     aside = np.arange(len(y)) % 4 == 3
@@ -131,13 +131,19 @@ def fit(texts: list[bytes], good: list[int]) -> Model:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Model:
     """Fit to at most ``rows`` labelled documents, chosen by a hash of their ids.
 
-    ``labels`` has ``doc_id, quality``; rows with a null in either are ignored.
+    ``labels`` has ``doc_id, quality``; rows with a null in either are ignored.  Tasks turn the texts into
+    vectors, so that the Spark driver holds no text, however long.
     """
+
+    @F.pandas_udf("binary")
+    def vectors(texts: pd.Series) -> pd.Series:
+        return pd.Series([vector(t or b"").tobytes() for t in texts], dtype=object)
+
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(rows)
     known = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-    found = known.select("doc_id", "text", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(rows).collect()
-    return fit([bytes(r["text"] or b"") for r in found], [int(r["quality"]) for r in found])
+    found = known.orderBy(F.xxhash64("doc_id"), "quality").limit(rows).select(vectors("text").alias("vector"), "quality").collect()
+    return fit([np.frombuffer(r["vector"], np.float32) for r in found], [int(r["quality"]) for r in found])
 
 
 def judge(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, name: str = "verdict") -> DataFrame:

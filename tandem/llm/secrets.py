@@ -16,6 +16,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tandem.llm.words import once
+
 #: Pattern of each known kind, and the least length of what must be that long.
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN = {"assign": (ASSIGNED, 12), "access": (r"AKIA[A-Z0-9]{14,}", 18), "hex": (r"[0-9a-f]{16,}", 16)}
@@ -59,27 +61,31 @@ def _term(count: Column) -> Column:
 
 def highest_entropy(string: Column) -> Column:
     """The highest Shannon entropy, in bits, of any ``WINDOW`` characters in a row of ``string``."""
-    chars = F.split(string, "")
-    kinds = F.array_distinct(chars)
-    numbers = F.transform(chars, lambda c: F.array_position(kinds, c).cast("int"))
-    zero = F.transform(kinds, lambda _: F.lit(0))
-    start = F.struct(zero.alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("at"), F.lit(1e9).alias("least"))
 
-    def changed(counts: Column, number: Column, by: int) -> Column:
-        return F.transform(counts, lambda n, i: n + F.when(i + 1 == number, by).otherwise(0))
+    def numbered(chars: Column) -> Column:
+        return once(F.array_distinct(chars), lambda kinds: once(
+            F.transform(chars, lambda c: F.array_position(kinds, c).cast("int")), lambda numbers: _slide(numbers, F.size(kinds))
+        ))
+
+    return once(F.split(string, ""), numbered)
+
+
+def _slide(numbers: Column, kinds: Column) -> Column:
+    """The highest entropy of a window that slides over ``numbers`` from 1 to ``kinds``."""
+    start = F.struct(
+        F.array_repeat(F.lit(0), kinds).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("at"), F.lit(1e9).alias("least")
+    )
 
     def step(state: Column, entering: Column) -> Column:
         # One character enters; the one WINDOW places before it leaves.
         full = state["at"] >= WINDOW
         leaving = F.when(full, F.element_at(numbers, F.greatest(state["at"] - WINDOW + 1, F.lit(1)))).otherwise(0)
         old = F.when(full, F.element_at(state["counts"], F.greatest(leaving, F.lit(1)))).otherwise(0)
-        less = changed(state["counts"], leaving, -1)
-        new = F.element_at(less, entering)
+        new = F.element_at(state["counts"], entering) - (leaving == entering).cast("int")
         total = state["sum"] - _term(old) + _term(F.greatest(old - 1, F.lit(0))) - _term(new) + _term(new + 1)
         least = F.when(state["at"] + 1 >= WINDOW, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(
-            changed(less, entering, 1).alias("counts"), total.alias("sum"), (state["at"] + 1).alias("at"), least.alias("least")
-        )
+        counts = F.transform(state["counts"], lambda n, i: n + (i + 1 == entering).cast("int") - (i + 1 == leaving).cast("int"))
+        return F.struct(counts.alias("counts"), total.alias("sum"), (state["at"] + 1).alias("at"), least.alias("least"))
 
     return F.aggregate(numbers, start, step, lambda state: F.lit(log2(WINDOW)) - state["least"] / WINDOW)
 

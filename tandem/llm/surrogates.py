@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandem.llm.secrets import split_at
-from tandem.llm.words import bounded, keyed_texts, unused_name
+from tandem.llm.words import bounded, keyed_texts, once, unused_name
 from tandem.session import materialize
 
 #: Common given names by script and gender.
@@ -82,7 +82,11 @@ def _given_name(name: Column, key: str) -> Column:
 
 def surrogate(entity: Column, key: str, draw: Column) -> Column:
     """What stands in for ``entity`` at the given draw, counted from 0."""
-    seed = F.concat_ws("\x1f", entity, draw.cast("string"))
+    seed = F.sha2(F.concat_ws("\x1f", entity, draw.cast("string")), 256)
+    return once(seed, lambda seed: _surrogate(entity, key, draw, seed))
+
+
+def _surrogate(entity: Column, key: str, draw: Column, seed: Column) -> Column:
     octets = F.transform(F.split(entity, r"\."), lambda _, i: (_number(key, seed, i.cast("string")) % 254 + 1).cast("string"))
     surname = F.substring_index(entity, " ", -1)
     mailbox, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BREAK), "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    A lambda works out all it refers to again for each element, but not its own arguments.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def keyed_texts(docs: DataFrame, *also: str) -> DataFrame:
     """``doc_id, text_key, text`` and ``also``; ``text_key`` tells rows of one doc_id apart."""
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", *also)
