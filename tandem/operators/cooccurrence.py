@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tandem.functions.scoring import g2_score
+from tandem.operators.association import add_cells, g2_of_cells, with_marginals
 
 
 def _offsets(size: Column, n: int) -> Column:
@@ -130,22 +130,24 @@ def llr_indicators(
     min_count: int = 2,
     min_llr: float = 1.0,
     top: int = 5,
+    split_hot: bool = False,
 ) -> DataFrame:
     """Per word, the neighbours whose co-occurrence is most significant by G2.
 
-    ``h`` is the word's total co-occurrences, ``t`` the neighbour's, ``N`` the
-    grand total; all come from every count before thresholds.  Keeps
-    ``count >= min_count`` and ``g2 >= min_llr``, then the ``top`` per word by
-    G2, ties by neighbour.
+    Each word's and neighbour's total co-occurrences and the grand total come
+    from every count before thresholds.  Keeps ``count >= min_count`` and
+    ``g2 >= min_llr``, then the ``top`` per word by G2, ties by neighbour.
+    ``split_hot`` is that of ``with_marginals``.
     """
-    heads = counts.groupBy("word").agg(F.sum("score").alias("h"))
-    tails = counts.groupBy(F.col("neighbor")).agg(F.sum("score").alias("t"))
-    total = counts.agg(F.coalesce(F.sum("score"), F.lit(0)).cast("bigint")).scalar()
-    kept = counts.where(F.col("score") >= min_count).withColumnRenamed("score", "count")
-    wide = kept.join(heads, "word").join(tails, "neighbor").withColumn("n", total)
-    k = F.col("count")
-    g2 = g2_score(k, F.col("h") - k, F.col("t") - k, F.col("n") - F.col("h") - F.col("t") + k)
-    scored = wide.select("word", "neighbor", "count", g2.alias("g2")).where(F.col("g2") >= float(min_llr))
+    wide = add_cells(
+        with_marginals(
+            counts.withColumnRenamed("score", "pair_count"),
+            min_support=min_count, source="word", target="neighbor", split_hot=split_hot,
+        )
+    )
+    scored = wide.select("word", "neighbor", F.col("pair_count").alias("count"), g2_of_cells(wide).alias("g2")).where(
+        F.col("g2") >= float(min_llr)
+    )
     w = Window.partitionBy("word").orderBy(F.desc("g2"), F.asc("neighbor"))
     return (
         scored.withColumn("rank", F.row_number().over(w))

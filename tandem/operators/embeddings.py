@@ -17,6 +17,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tandem.operators.association import with_marginals
+
 
 def _random_sign_vector(token: F.Column, dim: int, seed: int) -> F.Column:
     return F.transform(
@@ -27,14 +29,12 @@ def _random_sign_vector(token: F.Column, dim: int, seed: int) -> F.Column:
 
 def random_index_vectors(counts: DataFrame, dim: int = 64, seed: int = 17) -> DataFrame:
     """``token, vector``: unit-length vectors from ``word, neighbor, score`` counts."""
-    heads = counts.groupBy("word").agg(F.sum("score").alias("_h"))
-    tails = counts.groupBy("neighbor").agg(F.sum("score").alias("_t"))
-    total = counts.agg(F.sum("score").cast("double")).scalar()
-    ppmi = F.greatest(
-        F.log(F.col("score").cast("double") * total / (F.col("_h").cast("double") * F.col("_t").cast("double"))),
-        F.lit(0.0),
+    wide = with_marginals(
+        counts.withColumnRenamed("score", "pair_count"), source="word", target="neighbor", split_hot=True
     )
-    weighted = counts.join(heads, "word").join(tails, "neighbor").select("word", "neighbor", ppmi.alias("_w"))
+    k, heads, tails, total = (F.col(c).cast("double") for c in ("pair_count", "head_count", "tail_count", "total"))
+    ppmi = F.greatest(F.log(k * total / (heads * tails)), F.lit(0.0))
+    weighted = wide.select("word", "neighbor", ppmi.alias("_w"))
     # One dense vector per (word, neighbour) row, summed per word with partial aggregation.
     contributions = weighted.where(F.col("_w") > 0).select(
         "word",

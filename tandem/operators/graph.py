@@ -33,7 +33,9 @@ def _normalised(df: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # The smallest node of a large component has very many edges.  Adaptive execution can split its
+    # join because the minima are read from a table instead of coming straight from an aggregation.
+    m = materialize(d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "components-minima")
     return _normalised(d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y")))
 
 
