@@ -8,8 +8,9 @@ to.  Documents are scored in Arrow batches, whole texts one at a time, and judge
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pandas as pd
@@ -109,13 +110,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int, rate: float, decay: floa
     return w, b
 
 
-def fit(vectors: list[np.ndarray], good: list[int]) -> Model:
+def fit(vectors: Iterable[np.ndarray], good: list[int]) -> Model:
     """A model of ``good`` (1 or 0), calibrated on every fourth vector; without both labels, a constant."""
     y = np.array(good, np.float32)
     if len(set(good)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 0.0, 5.0 if not len(y) or y[0] else -5.0)
-    x = np.stack(vectors)
-    scale = np.sqrt((x**2).mean(axis=0)) + np.float32(1e-4)
+    x = np.fromiter(vectors, np.dtype((np.float32, BUCKETS)), len(good))
+    scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(1e-4)
     x /= scale
     aside = np.arange(len(y)) % 4 == 3
     if len(set(y[aside])) < 2 or len(set(y[~aside])) < 2:
@@ -137,13 +138,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Model:
 
     @F.pandas_udf("binary")
     def vectors(texts: pd.Series) -> pd.Series:
-        return pd.Series([vector(t or b"").tobytes() for t in texts], dtype=object)
+        return pd.Series([compress(vector(t or b"").tobytes(), 1) for t in texts], dtype=object)
 
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(rows)
     known = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     found = known.orderBy(F.xxhash64("doc_id"), "quality").limit(rows).select(vectors("text").alias("vector"), "quality").collect()
-    return fit([np.frombuffer(r["vector"], np.float32) for r in found], [int(r["quality"]) for r in found])
+    return fit((np.frombuffer(decompress(r["vector"]), np.float32) for r in found), [int(r["quality"]) for r in found])
 
 
 def judge(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, name: str = "verdict") -> DataFrame:
