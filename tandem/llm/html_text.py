@@ -40,6 +40,8 @@ ENDS = {
     "body": ({"head"}, {"html"}),
 }
 ENDS |= {tag: ({"p"}, {"td", "th", "li", "table", "div", "button"}) for tag in BLOCKS if tag not in ENDS and tag != "html"}
+#: What can stand in a head; any other start tag, or text, ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -108,6 +110,10 @@ class PageReader(HTMLParser):
         self.open = [Element("")]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return  # browsers ignore a second one
+            self.end(self.open[-1])
         if tag in ENDS:
             ended, limits = ENDS[tag]
             for element in reversed(self.open):
@@ -127,6 +133,8 @@ class PageReader(HTMLParser):
         self.open.append(Element(tag, hidden))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self.end(self.open[-1])
         if not self.open[-1].hidden:
             self.open[-1].content.append(data.replace("\v", " "))
 
