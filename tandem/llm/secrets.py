@@ -1,10 +1,10 @@
 """Secret scans: credentials by pattern and by the entropy of their characters.
 
 Known forms (assigned passwords and tokens, access key ids, long hexadecimal runs) are found by
-pattern.  Other strings that mix letters and digits are candidates: a window slides over each, the
-counts of its characters are updated by the one that leaves and the one that enters, and the string is
-a secret if the Shannon entropy of some window passes the limit for its character class.  Strings on
-the allow-list are left alone.
+pattern.  Other long strings are candidates: a window slides over each, the counts of its characters are
+updated by the one that leaves and the one that enters, and the string is a secret if the Shannon entropy
+of some window passes the limit for its character class.  Harmless parts, such as a date in front, are cut
+off first and the rest is tested; only a string that is harmless as a whole is left alone.
 
 Everything runs as DataFrame expressions on one scan, without a shuffle.
 """
@@ -23,23 +23,28 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 KNOWN = {"assign": (ASSIGNED, 12), "access": (r"AKIA[A-Z0-9]{14,}", 18), "hex": (r"[0-9a-f]{16,}", 16)}
 
 #: What a text must hold for a match of each kind; far cheaper to look for than the match.
-HINTS = {"assign": "[:=]", "access": "AKIA", "hex": "[0-9a-f]{16}", "entropy": "[0-9]"}
+HINTS = {"assign": "[:=]", "access": "AKIA", "hex": "[0-9a-f]{16}", "entropy": "[A-Za-z0-9+/_=-]{20}"}
 
-#: Candidates for the entropy test, and the characters that one must have some of.
+#: Candidates for the entropy test.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 
 #: Characters in a window, and the least entropy of one in bits by character class.
 WINDOW = 20
 CLASSES = (("^[0-9A-Fa-f]+$", 3.0), ("^[0-9A-Z]+$", 3.5), ("", 3.7))
 
-#: Harmless strings of high entropy: UUIDs, dates with times, runs of the alphabet, paths of words.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-]"
-    r"|(?i)0123456789abcdef|abcdefghijkl|example"
-    r"|^[A-Za-z]*([/_=-]+([A-Za-z]+|[0-9]{1,4}))+$"
+#: Long runs of letters, and the least entropy of one by whether its case changes as in no identifier.
+LETTERS = r"([A-Za-z]{20,})"
+ODD_CASE = "[A-Z][a-z][A-Z]"
+LETTER_LIMITS = (3.7, 4.0)
+
+#: Harmless parts of high entropy: a date in front, with or without a time, and runs of the alphabet.
+HARMLESS = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?=[T_-])(?:[T_-][0-9]{2}-?[0-9]{2}(?:-?[0-9]{2})?Z?(?![0-9A-Za-z]))?"
+    r"|(?i:0123456789abcdef(?:ghijklmnopqrstuvwxyz)?|abcdefghijkl(?:mnopqrstuvwxyz)?|example)"
 )
+UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+#: What a path of words and short numbers does not have.
+NO_PATH = rf"^[0-9]|[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{{5}}|\+|{ODD_CASE}"
 
 MARK, OTHER = "\x01", "\x02"
 
@@ -91,11 +96,24 @@ def _slide(numbers: Column, kinds: Column) -> Column:
 
 
 def _is_random(string: Column) -> Column:
+    return once(F.regexp_replace(string, HARMLESS, ""), lambda rest: _has_random_run(rest) | (~string.rlike(UUID) & _is_random_mix(rest)))
+
+
+def _is_random_mix(string: Column) -> Column:
+    """Whether letters mixed with digits, or with upper case in odd places, are random."""
     limit = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         limit = F.when(string.rlike(pattern), bits).otherwise(limit)
-    candidate = string.rlike(MIXED) & ~string.rlike(ALLOWED)
-    return F.when(candidate, highest_entropy(string) >= limit).otherwise(False)
+    mixed = string.rlike("[A-Za-z]") & (string.rlike("[0-9]") | string.rlike(ODD_CASE))
+    return F.when(mixed & string.rlike(NO_PATH), highest_entropy(string) >= limit).otherwise(False)
+
+
+def _has_random_run(string: Column) -> Column:
+    """Whether some long run of letters alone is random."""
+    odd, usual = LETTER_LIMITS
+    runs = F.regexp_extract_all(string, F.lit(LETTERS), F.lit(1))
+    random = F.exists(runs, lambda run: highest_entropy(run) >= F.when(run.rlike(ODD_CASE), odd).otherwise(usual))
+    return F.when(string.rlike(LETTERS), random).otherwise(False)
 
 
 def _is_known(kind: str, string: Column) -> Column:
