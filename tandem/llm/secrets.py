@@ -49,7 +49,7 @@ NO_PATH = rf"^[0-9]|[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{{5}}|\+|{ODD_CASE}"
 MARK, OTHER = "\x01", "\x02"
 
 
-def split_at(text: Column, pattern: str) -> Column:
+def split_at(text: Column, pattern: str | Column) -> Column:
     """``text`` cut around the matches of ``pattern``, which have the odd indexes from 0.
 
     A mark character that the text itself holds is taken for another control character.

@@ -5,6 +5,8 @@ surrogates that depend on a secret key: letters become letters of the same case
 digits, separators stay, card numbers keep a valid check digit, and given names are exchanged for names of
 the same gender and script.  One entity has one surrogate in the whole corpus, so texts still tell who is
 who, and two entities never share one: surrogates that meet each other or a real entity are drawn again.
+People are found by a known given name, a title or words that introduce a name; where their text mentions
+them by given name or surname alone, that part of the surrogate stands in.
 
 Everything runs as DataFrame expressions.  A surrogate is a function of key, entity and number of draws,
 so only the few entities that were drawn again are ever joined to documents.
@@ -21,8 +23,14 @@ from tandem.session import materialize
 
 #: Common given names by script and gender.
 GIVEN_NAMES = {
-    "Latin, female": "Anna Barbara Carmen Claire Elena Emily Emma Julia Laura Linda Maria Marie Mary Olivia Sarah Sofia Susan Sophie".split(),
-    "Latin, male": "Antonio Carlos David Hans James John Jean Karl Louis Luis Michael Paul Peter Pierre Robert Thomas Walter William".split(),
+    "Latin, female": (
+        "Anna Barbara Carmen Claire Elena Emily Emma Julia Laura Linda Maria Marie Mary Olivia Sarah Sofia Susan Sophie "
+        "Alice Amanda Amelia Andrea Angela Birgit Camille Carla Caroline Catherine Charlotte Chloe Christine Claudia Deborah Diana Elisabeth Elizabeth Eva Fatima Franziska Gabriele Grace Hannah Heike Helen Ingrid Isabel Isabella Jane Jennifer Jessica Juliette Karen Katharina Laetitia Lena Lisa Lucia Margaret Martina Michelle Monika Nancy Nicole Patricia Petra Rachel Rebecca Rosa Sabine Sandra Stephanie Susanne Teresa Ursula Valentina Victoria Yasmin"
+    ).split(),
+    "Latin, male": (
+        "Antonio Carlos David Hans James John Jean Karl Louis Luis Michael Paul Peter Pierre Robert Thomas Walter William "
+        "Adam Ahmed Alejandro Alexander Andreas Andrew Anthony Benjamin Bernd Brian Charles Christian Christopher Claude Daniel Diego Donald Edward Eric Felix Fernando Francisco Frank George Georg Henri Henry Ivan Jacques Javier Jorge Jose Joseph Joshua Juan Kevin Klaus Lukas Manuel Marc Mark Martin Matthew Maximilian Miguel Mohammed Nicolas Oliver Pablo Patrick Pedro Philippe Rafael Richard Samuel Stefan Stephen Steven Timothy Tobias Wolfgang"
+    ).split(),
     "Cyrillic, female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Cyrillic, male": "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
 }
@@ -30,9 +38,23 @@ GIVEN_NAMES = {
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9]|[A-Za-z])"
 CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,4}(?![0-9A-Za-z])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])"
-#: A known given name that a surname follows.
-PERSON = r"(?<!\p{L})(?=\p{Lu})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}+(?!\p{L})"
+#: International numbers in any grouping; national ones in three groups, in pairs, after an area code, or in one piece.
+PHONE = (
+    r"(?<![0-9A-Za-z])(?:\+[0-9](?:[ ./()-]{0,3}[0-9]){6,14}"
+    r"|(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|\(?0[1-9][0-9]{1,3}\)?[ /-]{1,3}[0-9]{4,9}|0[1-9][0-9]{7,9}|[2-9][0-9]{2}[2-9][0-9]{6})(?![0-9A-Za-z])"
+)
+#: Country code of an international number.
+COUNTRY = r"^\+(?:[0-9]{1,3}(?=[ .(-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
+NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|Господин|Госпожа|господин|госпожа)\.? "
+INTRODUCED = r"(?:[Mm]y name is|I am|I'm|[Nn]ame:|[Aa]uthor:|[Cc]ontact:?|[Dd]ear|[Ss]igned,?|[Rr]egards,|[Ss]incerely,|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут)[ \n]"
+#: A known given name and a surname, what follows a title, or two names that are introduced as such.
+PERSON = (
+    r"(?<!\p{L})(?=\p{Lu})(?:(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + rf") {NAME}"
+    rf"|(?<=(?<!\p{{L}}){TITLE})(?!{TITLE}){NAME}(?: {NAME})?|(?<=(?<!\p{{L}}){INTRODUCED})(?!{TITLE}){NAME} {NAME})(?!\p{{L}})"
+)
 
 ENTITY = f"{EMAIL}|{ADDRESS}|{CARD}|{PHONE}|{PERSON}"
 #: What every text with an entity holds; quick to look for.
@@ -70,8 +92,8 @@ def _with_check_digit(card: Column) -> Column:
 
 
 def _given_name(name: Column, key: str) -> Column:
-    """Another name of the same list; different names stay different."""
-    out = name
+    """Another name of the same list, where different names stay different; a name on no list is disguised."""
+    out = _disguised(name, key, name)
     for group, names in GIVEN_NAMES.items():
         steps = _number(key, F.lit(group)) % (len(names) - 1) + 1
         listed = F.array(*map(F.lit, names))
@@ -90,14 +112,18 @@ def _surrogate(entity: Column, key: str, draw: Column, seed: Column) -> Column:
     octets = F.transform(F.split(entity, r"\."), lambda _, i: (_number(key, seed, i.cast("string")) % 254 + 1).cast("string"))
     surname = F.substring_index(entity, " ", -1)
     mailbox, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
-    country = F.regexp_extract(entity, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(entity, COUNTRY, 0)
     rest = F.substring(entity, F.char_length(country) + 1, F.char_length(entity))
+    # Short names have few surrogates of their length: later draws are longer.
+    longer = F.concat(surname, F.repeat(F.lit("en"), (draw / 5).cast("int")))
+    new_surname = _disguised(longer, key, F.concat_ws("\x1f", surname, draw.cast("string")))
     return (
         F.when(entity.contains("@"), F.concat(_disguised(mailbox, key, seed), F.lit("@"), _disguised(F.regexp_replace(domain, r"\.[^.]*$", ""), key, domain), F.lit("."), F.substring_index(domain, ".", -1)))
         .when(entity.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, "."))
         .when(entity.rlike(f"^(?:{CARD})$"), _with_check_digit(_disguised(entity, key, seed)))
         .when(entity.rlike("[0-9]"), F.concat(country, _disguised(rest, key, seed)))
-        .otherwise(F.concat(_given_name(F.substring_index(entity, " ", 1), key), F.lit(" "), _disguised(surname, key, F.concat_ws("\x1f", surname, draw.cast("string")))))
+        .when(entity.contains(" "), F.concat(_given_name(F.substring_index(entity, " ", 1), key), F.lit(" "), new_surname))
+        .otherwise(new_surname)
     )
 
 
@@ -106,6 +132,22 @@ def _mentions(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.filter(split_at(text, ENTITY), lambda _, i: i % 2 == 1)).otherwise(F.array().cast("array<string>"))
 
 
+def _people(text: Column, stand_in) -> Column:
+    """``name, other`` for the people in ``text``: full names, then their parts, then names that stand alone."""
+    people = F.array_distinct(F.filter(_mentions(text), lambda m: ~m.rlike("[0-9@]")))
+    pairs = F.transform(people, lambda p: F.struct(p.alias("name"), stand_in(p).alias("other")))
+
+    def part(which: int):
+        return lambda p: F.struct(F.substring_index(p["name"], " ", which).alias("name"), F.substring_index(p["other"], " ", which).alias("other"))
+
+    def with_parts(pairs: Column) -> Column:
+        full = F.filter(pairs, lambda p: p["name"].contains(" "))
+        alone = F.filter(pairs, lambda p: ~p["name"].contains(" "))
+        return F.concat(full, F.transform(full, part(-1)), F.transform(full, part(1)), alone)
+
+    return once(pairs, with_parts)
+
+
 def redrawn(entities: DataFrame, key: str, most: int = 50) -> DataFrame:
     """``entity, draw`` for the entities (distinct, in column ``entity``) whose first surrogate was taken.
 
@@ -148,9 +190,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         known = docs.join(listed, docs["doc_id"].eqNullSafe(listed["_doc_id"]) & (text_key == listed["_text_key"]), "left")
         known = known.select(*(docs[c] for c in docs.columns), draws)
 
-    def replaced(part: Column, place: Column) -> Column:
-        draw = F.coalesce(F.element_at(F.col(draws), part), F.lit(0))
-        return F.when(place % 2 == 1, surrogate(part, key, draw)).otherwise(part)
+    def stand_in(entity: Column) -> Column:
+        return surrogate(entity, key, F.coalesce(F.element_at(F.col(draws), entity), F.lit(0)))
+
+    def replaced(people: Column) -> Column:
+        names = F.array_join(F.transform(people, lambda p: p["name"]), "|")
+        again = F.when(F.size(people) > 0, F.concat(F.lit(r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise("")
+        other = lambda part: F.coalesce(F.get(F.filter(people, lambda p: p["name"] == part), F.lit(0))["other"], stand_in(part))
+        parts = split_at(text, F.concat(F.lit(ENTITY), again))
+        return F.array_join(F.transform(parts, lambda part, i: F.when(i % 2 == 1, other(part)).otherwise(part)), "")
 
-    new = F.when(text.rlike(HINT) & text.rlike(ENTITY), F.array_join(F.transform(split_at(text, ENTITY), replaced), ""))
+    new = F.when(text.rlike(HINT) & text.rlike(ENTITY), once(_people(text, stand_in), replaced))
     return known.withColumn("text", F.coalesce(new, text)).drop(draws)
