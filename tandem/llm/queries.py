@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.llm import (
+    archives,
     decontamination,
     html_text,
+    importance,
     language,
     licenses,
     mixing,
@@ -130,3 +132,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key="corpus")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its archive record tells it, after packing all pages in archives and reading those back."""
+    found = archives.read_archives(archives.write_archives(_table(spark, tables_dir, "pages")))
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+
+    return found.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents of twenty words or more, drawn by their likeness to the benchmark."""
+    drawn = importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), share=25, least_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
