@@ -1,8 +1,6 @@
-"""Run the file-to-file jobs on plain text files.
+"""The file-to-file jobs on plain text files, one line of a landed table per text line.
 
-The landed line tables are first written out as text, one line per row, so
-that the jobs' text path (read with the one-string-per-line schema) has real
-files to read.  The library jobs then do all of the work.
+The line tables are first exported as text, which is how other systems deliver and expect them.
 """
 
 from __future__ import annotations
