@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tandem.session import materialize
+
 #: Bytes in a chunk (shorter texts are padded to one), width and number of the filters.
 CHUNK = 320
 WIDTH = 5
@@ -24,6 +26,8 @@ TOGETHER = 256
 #: Labelled texts that the network is fitted to, at most, and passes over them.
 TRAIN_ROWS = 600
 EPOCHS = 25
+#: Longer texts are scored like all others, but not learned from, so that the sample fits on the Spark driver.
+TRAIN_BYTES = 100_000
 
 
 def chunks(text: bytes) -> np.ndarray:
@@ -110,16 +114,27 @@ def fit(texts: list[bytes], good: list[int], seed: int = 0) -> Network:
     return Network(net.filters, parameters[1].astype(np.float32), float(parameters[2][0]))
 
 
-def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Network:
-    """Fit to at most ``rows`` rows of ``labelled`` (``doc_id, text, quality``), half of them of either class.
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
+    """``doc_id, quality, text`` of at most ``rows`` labelled documents, half of them of either class.
 
-    They are chosen by a hash of their ids; rows without a label are ignored.
+    Documents are chosen by a hash of their ids among texts of up to ``TRAIN_BYTES`` bytes, null ones included.  Only
+    ids and labels are joined and sorted; texts are read in a second scan, for the chosen ids alone.  Labels other than 0 and 1,
+    or without a document, are ignored.  Where rows share an id, the smallest text stands for all.
     """
-    found = []
-    for value in (0, 1):
-        some = labelled.where(F.col("quality") == value).select("doc_id", F.col("text").cast("binary").alias("text"), "quality")
-        found += some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2).collect()
-    return fit([bytes(r["text"] or b"") for r in found], [int(r["quality"]) for r in found])
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    short = docs.where(size <= TRAIN_BYTES).select("doc_id").distinct()
+    known = short.join(labels.where("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    halves = [known.where(F.col("quality") == value).orderBy(*order).limit(rows // 2) for value in (0, 1)]
+    chosen = materialize(halves[0].unionByName(halves[1]), "training-ids")
+    texts = docs.where(size <= TRAIN_BYTES).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+
+
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Network:
+    """Fit to the ``training_texts`` of ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``)."""
+    found = training_texts(docs, labels, rows).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").collect()
+    return fit([(r["text"] or "").encode() for r in found], [int(r["quality"]) for r in found])
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:

@@ -104,7 +104,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels of two thirds of the documents."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(~_held_out(3, 1)).select("doc_id", "quality")
-    network = quality_network.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = quality_network.train(docs, labels)
     scores = quality_network.score(docs, network)
     return scores.select("doc_id", _held_out(3, 1), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
