@@ -94,7 +94,7 @@ def avoiding_pairs(pairs: DataFrame, *, min_support: int = 2, min_llr: float = 1
     The comparison is exact in 38-digit decimals, so it holds for totals whose
     products overflow 64 bits.
     """
-    scored = scored_pairs(pairs, min_support=min_support, min_llr=min_llr)
+    scored = scored_pairs(pairs, min_support=min_support, min_llr=min_llr, split_hot=True)
     exact = "decimal(38,0)"
     below = F.col("pair_count").cast(exact) * F.col("total").cast(exact) < F.col("head_count").cast(
         exact

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +26,23 @@ def sorted_parts(df: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.drop("_id"), "sorted-parts")
 
 
+def over_parts(parts: DataFrame, value: Column, combine: Callable, initial: int | float, backwards: bool = False) -> DataFrame:
+    """``part, others``: ``value``, an aggregate of each part, combined over all parts before it (after it if ``backwards``).
+
+    One value per part passes through the Spark driver.
+    """
+    rows = parts.groupBy("part").agg(value.alias("value")).orderBy("part").collect()
+    rows = rows[::-1] if backwards else rows
+    others = accumulate((row["value"] for row in rows), combine, initial=initial)
+    schema = f"part long, others {'long' if isinstance(initial, int) else 'double'}"
+    return F.broadcast(parts.sparkSession.createDataFrame([(row["part"], other) for row, other in zip(rows, others)], schema))
+
+
 def with_rank(df: DataFrame, *order: Column | str, name: str = "rank") -> DataFrame:
     """``df`` with each row's place in ``order`` over the whole table, from 1, as the long column ``name``.
 
-    Only one count per range partition passes through the Spark driver.  ``df`` has no columns ``part`` and ``at``.
+    ``df`` has no columns ``part``, ``at`` and ``others``.
     """
     rows = sorted_parts(df, *order)
-    sizes = rows.groupBy("part").count().orderBy("part").collect()
-    before = accumulate((row["count"] for row in sizes), initial=0)
-    starts = df.sparkSession.createDataFrame(
-        [(row["part"], start) for row, start in zip(sizes, before)], "part long, start long"
-    )
-    ranked = rows.join(F.broadcast(starts), "part").withColumn(name, F.col("start") + F.col("at") + 1)
-    return ranked.drop("part", "at", "start")
+    ranked = rows.join(over_parts(rows, F.count("*"), add, 0), "part").withColumn(name, F.col("others") + F.col("at") + 1)
+    return ranked.drop("part", "at", "others")

@@ -20,6 +20,7 @@ from tandem.operators.cooccurrence import (
     top_neighbors,
     window_pairs,
 )
+from tandem.operators.itemsets import frequent_sets
 from tandem.operators.quality import entry_lines_quality
 from tandem.operators.recommendations import recommend
 from tandem.plans.pair_lines import G2_CTES
@@ -196,3 +197,27 @@ def child_recommendation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     indicators = materialize(cooccur_llr_indicators(spark, tables_dir), "indicators")
     owned = entries_of(spark, tables_dir).where("parent != ''").select("parent", F.explode("children").alias("child"))
     return materialize(recommend(owned, indicators), "suggested-children")
+
+
+# Sets grow by one child at a time, in ascending order, on the lines that hold them.
+FREQUENT_CHILD_SETS_SQL = ENTRIES_SQL.replace("WITH split", "WITH RECURSIVE split", 1) + """,
+lists AS (SELECT row_number() OVER () AS line, list_distinct(children) AS c FROM entries),
+needed AS (SELECT greatest(5, ceil(count(*) * 5 / 1000)) AS n FROM lists),
+items AS (
+  SELECT line, unnest(c) AS child FROM lists
+), common AS (
+  SELECT line, child FROM items QUALIFY count(*) OVER (PARTITION BY child) >= (SELECT n FROM needed)
+), sets AS (
+  SELECT line, [child] AS s FROM common
+  UNION ALL
+  SELECT line, list_append(s, child) FROM sets JOIN common USING (line) WHERE child > s[-1]
+  QUALIFY count(*) OVER (PARTITION BY s, child) >= (SELECT n FROM needed)
+), frequent AS (SELECT s, count(*) AS lines FROM sets GROUP BY s),
+members AS (SELECT s, lines, unnest(s) AS child FROM frequent WHERE len(s) >= 3)
+SELECT m.s AS children, m.child, m.lines, m.lines::DOUBLE / o.lines AS confidence
+FROM members m JOIN frequent o ON o.s = list_filter(m.s, lambda x: x <> m.child)"""
+
+
+def frequent_child_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more children that share at least five lines and 0.5 % of all, and how surely each follows from the others."""
+    return frequent_sets(entries_of(spark, tables_dir), least=5, share=0.005)

@@ -24,6 +24,7 @@ from tandem.operators.association import (
 )
 from tandem.operators.collocation import avoiding_pairs, g2_collocations, scored_pairs, top_targets
 from tandem.operators.quality import lateness_report, pair_lines_quality
+from tandem.operators.significance import with_q_values, with_score_intervals
 from tandem.operators.trends import trending_pairs
 from tandem.session import materialize, new_path
 from tandem.sources.lines import malformed_pairs, parse_pairs
@@ -303,3 +304,16 @@ def daily_trending_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each UTC day's twenty pairs that surge most against the seven days before."""
     pairs = pairs_of(spark, tables_dir, ["logged_at"]).where(F.col("logged_at").isNotNull())
     return trending_pairs(pairs.select(utc_date("logged_at").alias("day"), "source", "target"))
+
+
+def significant_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """G2 collocations of which at most 5 % are expected to be false discoveries, among all pairs seen twice or more."""
+    tested = scored_pairs(pairs_of(spark, tables_dir), min_support=2, min_llr=0.0, split_hot=True)
+    tested = materialize(tested.select("source", "target", "score"), "tested-pairs")
+    return with_q_values(tested).where("q_value <= 0.05").select("source", "target", "score", "p_value", "q_value")
+
+
+def collocation_score_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The G2 collocations with the range that their scores have when the lines are drawn anew."""
+    scored = scored_pairs(pairs_of(spark, tables_dir), split_hot=True)
+    return with_score_intervals(scored).select("source", "target", "score", "score_low", "score_high")
