@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tandem.functions.text import pair_line_fields
 from tandem.operators.association import add_cells, g2_of_cells, with_marginals
 from tandem.operators.cooccurrence import top_neighbors_of_counts, window_pairs
+from tandem.operators.fading import day_entries, faded_counts, still_counted
 from tandem.operators.reports import role_counts
 from tandem.plans.pair_lines import HOURLY_PAIR_COUNTS_SQL, PAIRS_SQL
 from tandem.session import new_path, path_exists
@@ -303,6 +304,69 @@ def read_first_seen_pairs(spark: SparkSession, output: str) -> DataFrame:
     return first.select("source", "target", "f.first_arrived_at", "f.first_line_id")
 
 
+# Pair counts that fade with time.
+
+
+def start_fading_pair_counts(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Pair counts that halve every day without new lines, as a versioned table without forgotten pairs.
+
+    The table is also the query's state: each batch merges its lines into the last version before it and writes the
+    next one.  Pairs that have faded by the newest arrival of any line are left out of it, whether they
+    occur in the batch or not.  A batch that is repeated after a failure starts from the same version, so nothing is lost or
+    counted twice.  A row without pair keeps the newest arrival, malformed lines included.
+    """
+    fields = pair_line_fields("value")
+    pair = F.when(F.size(fields) >= 2, fields)
+    rows = lines.select(F.get(pair, 0).alias("source"), F.get(pair, 1).alias("target"), "arrived_at").where("arrived_at is not null")
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        entries = day_entries(df, "arrived_at")
+        before = previous_version(df.sparkSession, output, batch_id)
+        if before is not None:
+            stored = read_version(df.sparkSession, output, before).withColumn("first", F.col("last"))
+            entries = entries.unionByName(stored)
+        counts = faded_counts(entries).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            now = F.lit(counts.agg(F.max("last")).first()[0])
+            kept = counts.where(F.col("source").isNotNull() & still_counted(counts, now).isNotNull())
+            clock = df.sparkSession.range(1).select(
+                F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
+                now.cast("long").alias("last"), F.lit(0.0).alias("count"),
+            )
+            write_version(kept.unionByName(clock), output, batch_id)
+        finally:
+            counts.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, trigger).start()
+
+
+def read_fading_pair_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``source, target, faded_count, last_arrived_at`` of the pairs still counted at the newest arrival of any line."""
+    counts = read_version(spark, output)
+    if counts is None:
+        return spark.createDataFrame([], "source string, target string, faded_count double, last_arrived_at timestamp")
+    now = counts.agg(F.max("last")).scalar()
+    pairs = counts.where("source is not null").withColumn("faded_count", still_counted(counts, now)).where("faded_count is not null")
+    return pairs.select("source", "target", "faded_count", F.timestamp_micros("last").alias("last_arrived_at"))
+
+
+# Takes each pair's lines one by one, in the order of arrival.
+STREAM_FADING_PAIR_COUNTS_SQL = PAIRS_SQL + """,
+folded AS (
+  SELECT source, target, list_reduce(
+    list({'t': epoch_us(arrived_at), 'c': 1.0::DOUBLE} ORDER BY arrived_at, line_id),
+    lambda a, b: {'t': b.t, 'c': 1.0 + CASE WHEN a.c * pow(2.0, (a.t - b.t) / 86400000000.0) >= 0.01
+                                            THEN a.c * pow(2.0, (a.t - b.t) / 86400000000.0) ELSE 0.0 END}) AS r,
+    max(arrived_at) AS last_arrived_at
+  FROM pairs GROUP BY source, target
+), faded AS (
+  SELECT source, target, r.c * pow(2.0, (r.t - (SELECT max(epoch_us(arrived_at)) FROM pair_lines)) / 86400000000.0) AS faded_count,
+         last_arrived_at FROM folded
+)
+SELECT source, target, faded_count, last_arrived_at FROM faded WHERE faded_count >= 0.01"""
+
+
 # King leaderboards over arriving battle rows.
 
 
@@ -500,3 +564,10 @@ def read_windowed_g2(spark: SparkSession, output: str) -> DataFrame:
     rows = spark.read.parquet(output).select("window_start", "source", "target", "pair_count", "score")
     # An hour closes in exactly one batch; repeated attempts of it are identical.
     return rows.dropDuplicates(["window_start", "source", "target"])
+
+
+def stream_fading_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pairs are active now: fading counts over ``pair_lines`` read as a stream."""
+    out, chk = _locations(spark, "stream-fading-pairs")
+    _run(spark, lambda: start_fading_pair_counts(table_stream(spark, tables_dir, "pair_lines", PAIR_LINES_SCHEMA), out, chk))
+    return read_fading_pair_counts(spark, out)

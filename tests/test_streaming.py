@@ -218,3 +218,39 @@ def test_first_arrival_is_corrected_when_files_come_out_of_order(spark, scratch)
         sq.run_until_done(sq.start_first_seen_pairs(pair_line_stream(spark, landing, "*.parquet"), out, chk))
     assert [r.first_line_id for r in sq.read_first_seen_pairs(spark, out).collect()] == [0]
     assert sorted((r.first_line_id, r.correction) for r in spark.read.parquet(out).collect()) == [(0, True), (5, False)]
+
+
+def test_fading_counts_do_not_depend_on_batches(spark, scratch):
+    """Pairs fade, are forgotten and start again, also across a restart and with a malformed line as the last one."""
+    hours = {"a b": [0, 1, 2, 400, 401], "c d": [0, 158, 318], "e f": [3], "g h": [420], "lonely": [425]}
+    rows = sorted((T0 + dt.timedelta(hours=h), value) for value, times in hours.items() for h in times)
+    rows = [(i, "f", i, None, at, value) for i, (at, value) in enumerate(rows)]
+    expected = {}
+    for value in ("a b", "c d", "e f", "g h"):
+        count, last = 0.0, 0
+        for hour in [*hours[value], 425]:
+            count *= 2 ** ((last - hour) / 24)
+            count = (count if count >= 0.01 else 0.0) + (hour != 425)
+            last = hour
+        if count >= 0.01:
+            expected[tuple(value.split())] = (pytest.approx(count, rel=1e-9), T0 + dt.timedelta(hours=hours[value][-1]))
+    assert len(expected) == 3
+
+    def result(out):
+        found = sq.read_fading_pair_counts(spark, out).collect()
+        return {(r.source, r.target): (r.faded_count, r.last_arrived_at.astimezone(dt.timezone.utc)) for r in found}
+
+    staging, landing = os.path.join(scratch, "staging"), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    for part in (rows[:8], rows[8:]):  # the second run goes on from the first one's checkpoint
+        land(spark, staging, part, part[0][0])
+        moved(spark, staging, landing)
+        sq.run_until_done(sq.start_fading_pair_counts(pair_line_stream(spark, landing), out, chk))
+    assert result(out) == expected
+    stored = sq.read_version(spark, out)
+    assert stored.where("source = 'e'").count() == 0  # forgotten without a line of its own
+    once = os.path.join(scratch, "once")
+    stream = pair_line_stream(spark, landing, max_files_per_trigger=None)
+    sq.run_until_done(sq.start_fading_pair_counts(stream, once, os.path.join(scratch, "chk2")))
+    assert result(once) == expected
