@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tandem.operators.activity import add_days, read_summaries, rolling_activity
 from tandem.operators.collocation import g2_collocations
 from tandem.operators.cooccurrence import window_pairs
 from tandem.operators.incremental import run_incremental, stored_table_path
@@ -56,3 +57,19 @@ def incremental_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pair counts built by merging one arrival day at a time."""
     table = stored_table_path(new_path(spark, "incremental"))
     return run_incremental(spark, pairs_of(spark, tables_dir, ["arrived_at"]), table)
+
+
+# The exact numbers, which the query estimates.
+ROLLING_DISTINCT_PAIRS_EXACT_SQL = PAIRS_SQL + """,
+dated AS (SELECT timezone('UTC', arrived_at)::DATE AS day, source, target FROM pairs),
+ranges AS (SELECT day, unnest([1, 7, 28])::INTEGER AS days FROM (SELECT DISTINCT day FROM dated))
+SELECT r.day, r.days, count(*) AS lines, count(DISTINCT (source, target)) AS distinct_pairs,
+       len(list_distinct(list_concat(list(DISTINCT source), list(DISTINCT target)))) AS distinct_tokens
+FROM ranges r JOIN dated d ON d.day <= r.day AND d.day > r.day - r.days GROUP BY ALL"""
+
+
+def rolling_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different pairs and tokens were active in the last day, week and four weeks, from stored daily summaries."""
+    table = new_path(spark, "daily-activity")
+    add_days(pairs_of(spark, tables_dir, ["arrived_at"]), table, stored=False)
+    return rolling_activity(read_summaries(spark, table))
