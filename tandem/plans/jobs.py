@@ -75,6 +75,7 @@ def run_collocation(
     anything is read.  Malformed lines go to ``quarantine`` (by default a
     sibling folder ``<output>.quarantine``) with their ``line_id`` and
     ``value``; with ``strict=True`` the job fails on the first one instead.
+    An existing output or quarantine folder is refused before anything is written.
     ``drop_blank=True`` leaves out pairs with an empty or single-space side.
     Lines are written score descending, ties by source then target, as plain
     text or, with ``quoted=True``, as quoted CSV that commas in tokens survive.
@@ -82,6 +83,9 @@ def run_collocation(
     if algo not in COLLOCATION_ALGORITHMS:
         raise ValueError(f"unknown algorithm {algo!r}; expected one of {COLLOCATION_ALGORITHMS}")
     mode = _check_output(spark, output, overwrite)
+    quarantine = quarantine or output.rstrip("/") + ".quarantine"
+    if not strict:
+        _check_output(spark, quarantine, overwrite)
     lines = _read_lines(spark, input_path, fmt, PAIR_LINES_SCHEMA).select("line_id", "value")
     if strict:
         pairs = strict_pairs(lines)
@@ -95,8 +99,7 @@ def run_collocation(
     write(sort_by_score(result), ["source", "target", "score"], output, mode)
     if not strict:
         # After the output: a run that stops before it leaves nothing that would refuse the next one.
-        target = quarantine or output.rstrip("/") + ".quarantine"
-        malformed_pairs(lines, ["line_id"]).select("line_id", "value").write.mode(mode).parquet(target)
+        malformed_pairs(lines, ["line_id"]).select("line_id", "value").write.mode(mode).parquet(quarantine)
     return result
 
 

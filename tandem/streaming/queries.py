@@ -145,14 +145,10 @@ def start_g2_collocations(
     counts = parse_pairs(lines).groupBy("source", "target").agg(F.count(F.lit(1)).alias("pair_count"))
 
     def rescore(df: DataFrame, batch_id: int) -> None:
-        # The counts feed four branches; keep them so the state is read once.
-        counts = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            wide = add_cells(with_marginals(counts, min_support=min_support))
-            scored = wide.select("source", "target", g2_of_cells(wide).alias("score"))
-            write_version(scored.where(F.col("score") >= float(min_llr)), output, batch_id)
-        finally:
-            counts.unpersist()
+        # The counts feed four branches; they are written first, so the state is read once.
+        wide = add_cells(with_marginals(df, min_support=min_support, split_hot=True))
+        scored = wide.select("source", "target", g2_of_cells(wide).alias("score"))
+        write_version(scored.where(F.col("score") >= float(min_llr)), output, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(rescore)
@@ -418,14 +414,10 @@ def start_windowed_g2(
     )
 
     def score(df: DataFrame, batch_id: int) -> None:
-        closed = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            wide = add_cells(with_marginals(closed, min_support=min_support, by=["window_start"]))
-            scored = wide.select("window_start", "source", "target", "pair_count", g2_of_cells(wide).alias("score"))
-            kept = scored.where(F.col("score") >= float(min_llr))
-            kept.write.parquet(attempt_path(posixpath.join(output, f"batch_id={batch_id}")))
-        finally:
-            closed.unpersist()
+        wide = add_cells(with_marginals(df, min_support=min_support, by=["window_start"], split_hot=True))
+        scored = wide.select("window_start", "source", "target", "pair_count", g2_of_cells(wide).alias("score"))
+        kept = scored.where(F.col("score") >= float(min_llr))
+        kept.write.parquet(attempt_path(posixpath.join(output, f"batch_id={batch_id}")))
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(score)
     return _trigger(writer, trigger).start()
