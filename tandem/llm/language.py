@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tandem.llm.words import unused_name
+from tandem.llm.words import bounded, unused_name
+from tandem.session import materialize
 
 UNKNOWN = "und"
 #: Characters in an n-gram, slots of the filter, and look-ups for one n-gram.
@@ -25,6 +26,8 @@ MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 LEAST_SHARE = 1 / 20_000
 #: Texts that are learned from, at most, for each language.
 TRAIN_ROWS = 500
+#: Longer texts are not learned from, so that the sample fits on the Spark driver.
+TRAIN_BYTES = 20_000
 #: Characters read at once.
 CHUNK = 1 << 18
 
@@ -102,11 +105,18 @@ def _decide(text: str | None, filters: Filters, letters: np.ndarray, by_chance:
 
 
 def training_texts(docs: DataFrame, rows: int = TRAIN_ROWS) -> dict[str, list[str]]:
-    """Up to ``rows`` texts of each language in ``docs`` (``doc_id, text, lang``), chosen by a hash of their ids."""
+    """Up to ``rows`` texts of each language in ``docs`` (``doc_id, text, lang``), chosen by a hash of their ids.
+
+    Texts of more than ``TRAIN_BYTES`` bytes, null texts and rows without id or language are not learned from.  Only ids are
+    ranked; texts are read in a second scan, for the chosen ids alone.  Where rows share an id, the smallest text stands for all.
+    """
+    able = docs.where((F.octet_length("text") <= TRAIN_BYTES) & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    ids = able.select("doc_id", "lang").withColumn("at", F.row_number().over(order)).where(F.col("at") <= rows)
+    ids = materialize(ids.select("doc_id", "lang").distinct(), "training-ids")
+    chosen = able.select("doc_id", "lang", "text").join(bounded(ids), ["doc_id", "lang"])
     found: dict[str, list[str]] = {}
-    for row in chosen.withColumn("at", F.row_number().over(order)).where(F.col("at") <= rows).select("lang", "text").collect():
+    for row in chosen.groupBy("lang", "doc_id").agg(F.min("text").alias("text")).orderBy("lang", "doc_id").collect():
         found.setdefault(row["lang"], []).append(row["text"])
     return found
 

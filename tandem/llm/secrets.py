@@ -25,6 +25,9 @@ KNOWN = {"assign": (ASSIGNED, 12), "access": (r"AKIA[A-Z0-9]{14,}", 18), "hex":
 #: What a text must hold for a match of each kind; far cheaper to look for than the match.
 HINTS = {"assign": "[:=]", "access": "AKIA", "hex": "[0-9a-f]{16}", "entropy": "[A-Za-z0-9+/_=-]{20}"}
 
+#: A string that is one match of a known kind from end to end.
+WHOLLY_KNOWN = f"^(?:{KNOWN['access'][0]}|{KNOWN['hex'][0]})$"
+
 #: Candidates for the entropy test.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
@@ -48,6 +51,9 @@ NO_PATH = rf"^[0-9]|[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{{5}}|\+|{ODD_CASE}"
 
 MARK, OTHER = "\x01", "\x02"
 
+#: Parts of a text that are gone through together; an even number, so that each block starts outside of a match.
+BLOCK = 512
+
 
 def split_at(text: Column, pattern: str | Column) -> Column:
     """``text`` cut around the matches of ``pattern``, which have the odd indexes from 0.
@@ -134,7 +140,6 @@ def _may_hold(text: Column, kind: str, pattern: str) -> Column:
 def _spans(text: Column, order: int, kind: str, pattern: str, test) -> Column:
     """``start, order, end, kind`` of each match that passes ``test``, in code points, end exclusive."""
     empty = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), empty.alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.char_length(part)
@@ -142,9 +147,22 @@ def _spans(text: Column, order: int, kind: str, pattern: str, test) -> Column:
         found = F.when(state["match"] & test(part), F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), (~state["match"]).alias("match"), found.alias("found"))
 
+    def walk(blocks: Column) -> Column:
+        """Spans block by block: a list that grows by one is copied each time, so it has to stay short."""
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda size, part: size + F.char_length(part)))
+        return once(sizes, lambda sizes: F.flatten(F.transform(blocks, lambda block, i: F.aggregate(
+            block,
+            F.struct(F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b).alias("at"), F.lit(False).alias("match"), empty.alias("found")),
+            step,
+            lambda state: state["found"],
+        ))))
+
+    def in_blocks(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        return once(F.transform(starts, lambda start: F.slice(parts, start, BLOCK)), walk)
+
     # Most texts have no match: only the others are cut up.
-    found = F.aggregate(split_at(text, pattern), start, step, lambda state: state["found"])
-    return F.when(_may_hold(text, kind, pattern), found).otherwise(empty)
+    return F.when(_may_hold(text, kind, pattern), once(split_at(text, pattern), in_blocks)).otherwise(empty)
 
 
 def _masked(text: Column, kind: str, pattern: str, test) -> Column:
@@ -156,11 +174,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id, text`` and ``secrets`` for every row of ``docs``.
 
     ``secrets`` lists ``start, order, end, kind`` by start, then in the order assign, access, hex,
-    entropy.  Spans of one kind never overlap; those of different kinds can.  Null and empty texts have
-    none.  Rows are judged one by one, so repeated rows and null ids change nothing.
+    entropy.  Spans of one kind never overlap; those of different kinds can, but a string that is a hexadecimal run or access
+    key id as a whole is not listed again for its entropy.  Null and empty texts have none.  Rows are judged one by one, so repeated rows and null ids change nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = [_spans(text, i, *rule) for i, rule in enumerate(RULES)]
+    unknown = lambda string: F.when(string.rlike(WHOLLY_KNOWN), False).otherwise(_is_random(string))
+    rules = [*RULES[:-1], ("entropy", CANDIDATE, unknown)]
+    spans = [_spans(text, i, *rule) for i, rule in enumerate(rules)]
     return docs.select("doc_id", "text", F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
