@@ -14,6 +14,8 @@ so only the few entities that were drawn again are ever joined to documents.
 
 from __future__ import annotations
 
+import hmac
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,24 +27,34 @@ from tandem.session import materialize
 GIVEN_NAMES = {
     "Latin, female": (
         "Anna Barbara Carmen Claire Elena Emily Emma Julia Laura Linda Maria Marie Mary Olivia Sarah Sofia Susan Sophie "
-        "Alice Amanda Amelia Andrea Angela Birgit Camille Carla Caroline Catherine Charlotte Chloe Christine Claudia Deborah Diana Elisabeth Elizabeth Eva Fatima Franziska Gabriele Grace Hannah Heike Helen Ingrid Isabel Isabella Jane Jennifer Jessica Juliette Karen Katharina Laetitia Lena Lisa Lucia Margaret Martina Michelle Monika Nancy Nicole Patricia Petra Rachel Rebecca Rosa Sabine Sandra Stephanie Susanne Teresa Ursula Valentina Victoria Yasmin"
+        "Alice Amanda Amelia Andrea Angela Birgit Camille Carla Caroline Catherine Charlotte Chloe Christine Claudia Deborah Diana Elisabeth Elizabeth Eva Fatima Franziska Gabriele Grace Hannah Heike Helen Ingrid Isabel Isabella Jane Jennifer Jessica Juliette Karen Katharina Laetitia Lena Lisa Lucia Margaret Martina Michelle Monika Nancy Nicole Patricia Petra Rachel Rebecca Rosa Sabine Sandra Stephanie Susanne Teresa Ursula Valentina Victoria Yasmin Aisha Amina Mei Priya Yuki Xin Leila"
     ).split(),
     "Latin, male": (
         "Antonio Carlos David Hans James John Jean Karl Louis Luis Michael Paul Peter Pierre Robert Thomas Walter William "
-        "Adam Ahmed Alejandro Alexander Andreas Andrew Anthony Benjamin Bernd Brian Charles Christian Christopher Claude Daniel Diego Donald Edward Eric Felix Fernando Francisco Frank George Georg Henri Henry Ivan Jacques Javier Jorge Jose Joseph Joshua Juan Kevin Klaus Lukas Manuel Marc Mark Martin Matthew Maximilian Miguel Mohammed Nicolas Oliver Pablo Patrick Pedro Philippe Rafael Richard Samuel Stefan Stephen Steven Timothy Tobias Wolfgang"
+        "Adam Ahmed Alejandro Alexander Andreas Andrew Anthony Benjamin Bernd Brian Charles Christian Christopher Claude Daniel Diego Donald Edward Eric Felix Fernando Francisco Frank George Georg Henri Henry Ivan Jacques Javier Jorge Jose Joseph Joshua Juan Kevin Klaus Lukas Manuel Marc Mark Martin Matthew Maximilian Miguel Mohammed Nicolas Oliver Pablo Patrick Pedro Philippe Rafael Richard Samuel Stefan Stephen Steven Timothy Tobias Wolfgang Ali Arjun Chen Hiroshi Kenji Ming Omar Raj Wei Yusuf"
     ).split(),
     "Cyrillic, female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Cyrillic, male": "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
 }
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 ADDRESS = r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9]|[A-Za-z])"
-CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,4}(?![0-9A-Za-z])"
-#: International numbers in any grouping; national ones in three groups, in pairs, after an area code, or in one piece.
+#: Addresses of version 6, in full or with one gap; they hold a digit, unlike words between colons.
+LONG_ADDRESS = (
+    r"(?<![0-9A-Za-z:.])(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])"
+)
+CARD = r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,4}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9A-Za-z])"
+SOCIAL_SECURITY = r"(?<![0-9A-Za-z-])[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
+#: Words that tell that a plain number is one to call.
+CALLED = r"(?<=(?<!\p{L})(?i:call|phone|telephone|tel|mobile|cell|fax|ring|telefon|téléphone|teléfono|телефон)[.:]{0,2} {0,2})"
+#: International numbers in any grouping; national ones by an area code in brackets, by hyphens, by a last group of four, by a leading
+#: zero, or after a word such as "call".  Groups of three alone are ordinary numbers, such as 12.345.678.
 PHONE = (
-    r"(?<![0-9A-Za-z])(?:\+[0-9](?:[ ./()-]{0,3}[0-9]){6,14}"
-    r"|(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}"
-    r"|0[1-9](?:[ .-][0-9]{2}){4}|\(?0[1-9][0-9]{1,3}\)?[ /-]{1,3}[0-9]{4,9}|0[1-9][0-9]{7,9}|[2-9][0-9]{2}[2-9][0-9]{6})(?![0-9A-Za-z])"
+    r"(?:(?<![0-9A-Za-z])(?:\+[0-9](?:[ ./()-]{0,3}[0-9]){6,14}"
+    r"|\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{2,4}-[0-9]{3,4}-[0-9]{3,4}|[0-9]{3}[ .]?[0-9]{3,4}[ .][0-9]{4}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[1-9][0-9]{0,2}(?:[ .][0-9]{3,4}){2}|\(?0[1-9][0-9]{1,3}\)?[ /-]{1,3}[0-9]{4,9}|0[1-9][0-9]{7,9})"
+    rf"|{CALLED}[0-9]{{3,4}}(?:[ .-]?[0-9]{{3,4}}){{1,2}})(?![0-9A-Za-z])"
 )
 #: Country code of an international number.
 COUNTRY = r"^\+(?:[0-9]{1,3}(?=[ .(-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
@@ -56,12 +68,16 @@ PERSON = (
     rf"|(?<=(?<!\p{{L}}){TITLE})(?!{TITLE}){NAME}(?: {NAME})?|(?<=(?<!\p{{L}}){INTRODUCED})(?!{TITLE}){NAME} {NAME})(?!\p{{L}})"
 )
 
-ENTITY = f"{EMAIL}|{ADDRESS}|{CARD}|{PHONE}|{PERSON}"
+ENTITY = f"{EMAIL}|{ADDRESS}|{LONG_ADDRESS}|{CARD}|{SOCIAL_SECURITY}|{PHONE}|{PERSON}"
 #: What every text with an entity holds; quick to look for.
 HINT = r"[0-9@]|" + PERSON
 
-#: Characters that stand in for each other.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ"]
+#: Letters that stand in for each other, by script: vowels, then consonants.  Capitals follow from them.
+LETTERS = [
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøœùúûüýÿ", "çñšžřčćłńśźż",
+    "αεηιουωάέήίόύώϊϋΐΰ", "βγδζθκλμνξπρσςτφχψ", "аеёиоуыэюяіїє", "бвгджзйклмнпрстфхцчшщъьґ",
+]
+ALPHABETS = ["0123456789", *LETTERS, *("".join(dict.fromkeys(c.upper() for c in letters if len(c.upper()) == 1)) for letters in LETTERS)]
 
 
 def _number(key: str, *parts: Column) -> Column:
@@ -71,14 +87,15 @@ def _number(key: str, *parts: Column) -> Column:
 
 
 def _disguised(string: Column, key: str, seed: Column) -> Column:
-    """``string`` with every letter and digit exchanged for one of its alphabet."""
+    """``string`` with every letter and digit exchanged for one of its alphabet; letters of other scripts become Latin ones."""
 
     def exchanged(char: Column, place: Column) -> Column:
         number, out = _number(key, seed, place.cast("string")), char
         for alphabet in ALPHABETS:
             other = F.substring(F.lit(alphabet), (number % len(alphabet) + 1).cast("int"), F.lit(1))
             out = F.when(F.lit(alphabet).contains(char), other).otherwise(out)
-        return out
+        rest = F.substring(F.lit(LETTERS[1]), (number % len(LETTERS[1]) + 1).cast("int"), F.lit(1))
+        return F.when(~F.lit("".join(ALPHABETS)).contains(char) & char.rlike(r"\p{L}"), rest).otherwise(out)
 
     return F.array_join(F.transform(F.split(string, ""), exchanged), "")
 
@@ -92,13 +109,17 @@ def _with_check_digit(card: Column) -> Column:
 
 
 def _given_name(name: Column, key: str) -> Column:
-    """Another name of the same list, where different names stay different; a name on no list is disguised."""
+    """Another name of the same list, where different names stay different; a name on no list is disguised.
+
+    The key puts each list in an order of its own, and each name becomes the next one.  So a name that became known tells
+    nothing about the others.
+    """
     out = _disguised(name, key, name)
-    for group, names in GIVEN_NAMES.items():
-        steps = _number(key, F.lit(group)) % (len(names) - 1) + 1
-        listed = F.array(*map(F.lit, names))
-        place = F.array_position(listed, name)
-        out = F.when(place > 0, F.element_at(listed, (F.pmod(place - 1 + steps, F.lit(len(names))) + 1).cast("int"))).otherwise(out)
+    for names in GIVEN_NAMES.values():
+        order = sorted(names, key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
+        place = F.array_position(F.array(*map(F.lit, order)), name)
+        following = F.array(*map(F.lit, order[1:] + order[:1]))
+        out = F.when(place > 0, F.element_at(following, F.greatest(place, F.lit(1)).cast("int"))).otherwise(out)
     return out
 
 
@@ -115,11 +136,13 @@ def _surrogate(entity: Column, key: str, draw: Column, seed: Column) -> Column:
     country = F.regexp_extract(entity, COUNTRY, 0)
     rest = F.substring(entity, F.char_length(country) + 1, F.char_length(entity))
     # Short names have few surrogates of their length: later draws are longer.
-    longer = F.concat(surname, F.repeat(F.lit("en"), (draw / 5).cast("int")))
+    longer = F.concat(surname, F.repeat(F.substring(surname, 2, 2), (draw / 5).cast("int")))
     new_surname = _disguised(longer, key, F.concat_ws("\x1f", surname, draw.cast("string")))
+    groups = F.transform(F.split(entity, ":"), lambda g, i: F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), seed, i.cast("string")), 256), F.lit(1), F.char_length(g)))
     return (
         F.when(entity.contains("@"), F.concat(_disguised(mailbox, key, seed), F.lit("@"), _disguised(F.regexp_replace(domain, r"\.[^.]*$", ""), key, domain), F.lit("."), F.substring_index(domain, ".", -1)))
         .when(entity.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, "."))
+        .when(entity.contains(":"), F.array_join(groups, ":"))
         .when(entity.rlike(f"^(?:{CARD})$"), _with_check_digit(_disguised(entity, key, seed)))
         .when(entity.rlike("[0-9]"), F.concat(country, _disguised(rest, key, seed)))
         .when(entity.contains(" "), F.concat(_given_name(F.substring_index(entity, " ", 1), key), F.lit(" "), new_surname))
