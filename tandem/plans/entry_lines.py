@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandem.functions.timeparts import utc_date
 from tandem.operators.adjacency import adjacent_pairs
+from tandem.operators.backtest import backtest_neighbors
 from tandem.operators.collocation import frequency_collocations, g2_collocations
 from tandem.operators.cooccurrence import (
     cooccurrence_counts,
@@ -221,3 +223,39 @@ FROM members m JOIN frequent o ON o.s = list_filter(m.s, lambda x: x <> m.child)
 def frequent_child_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of three or more children that share at least five lines and 0.5 % of all, and how surely each follows from the others."""
     return frequent_sets(entries_of(spark, tables_dir), least=5, share=0.005)
+
+
+COOCCUR_BACKTEST_SQL = ENTRIES_SQL + """,
+dated AS (
+  SELECT row_number() OVER () AS line, f[2:] AS c, timezone('UTC', arrived_at)::DATE > (SELECT max(timezone('UTC', arrived_at)::DATE) FROM entry_lines) - 7 AS test
+  FROM split WHERE len(f) >= 2
+), tok AS (SELECT line, test, unnest(c) AS word, unnest(range(len(c))) AS i FROM dated),
+trials AS (SELECT a.word, b.word AS neighbor, count(*) AS trials FROM tok a JOIN tok b ON a.line = b.line AND b.i = a.i + 1 WHERE a.test GROUP BY ALL),
+k AS (
+  SELECT n, a.word, b.word AS neighbor, count(*) AS k
+  FROM tok a JOIN tok b USING (line), (SELECT unnest([1, 2, 5])::INTEGER AS n) WHERE NOT a.test AND a.i <> b.i AND abs(a.i - b.i) <= n GROUP BY ALL
+), m AS (
+  SELECT *, sum(k) OVER (PARTITION BY n, word)::DOUBLE AS h, sum(k) OVER (PARTITION BY n, neighbor)::DOUBLE AS t, sum(k) OVER (PARTITION BY n)::DOUBLE AS total FROM k
+), g AS (
+  SELECT n, word, neighbor, k, round(greatest(2 * (k * ln(k * total / (h * t))
+    + CASE WHEN h = k THEN 0 ELSE (h - k) * ln((h - k) * total / (h * (total - t))) END
+    + CASE WHEN t = k THEN 0 ELSE (t - k) * ln((t - k) * total / ((total - h) * t)) END
+    + CASE WHEN total - h - t + k = 0 THEN 0 ELSE (total - h - t + k) * ln((total - h - t + k) * total / ((total - h) * (total - t))) END), 0), 8) AS g2 FROM m
+), learned AS (
+  (SELECT n, 'count' AS ranking, word, neighbor FROM g WHERE k > 1 QUALIFY row_number() OVER (PARTITION BY n, word ORDER BY k DESC, neighbor) <= 5)
+  UNION ALL
+  (SELECT n, 'g2', word, neighbor FROM g WHERE k >= 2 AND g2 >= 1 QUALIFY row_number() OVER (PARTITION BY n, word ORDER BY g2 DESC, neighbor) <= 5)
+), hits AS (SELECT n, ranking, sum(trials) AS hits FROM learned JOIN trials USING (word, neighbor) GROUP BY ALL),
+settings AS (SELECT unnest([1, 2, 5])::INTEGER AS n, ranking FROM (VALUES ('count'), ('g2')) r(ranking)),
+total AS (SELECT coalesce(sum(trials), 0)::BIGINT AS trials FROM trials)
+SELECT n AS neighbors, ranking, trials, coalesce(hits, 0)::BIGINT AS hits, coalesce(hits, 0)::DOUBLE / nullif(trials, 0) AS hit_rate
+FROM settings LEFT JOIN hits USING (n, ranking), total"""
+
+
+def cooccur_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which window and ranking of the co-occurrence job best foresee the next child in the last week's lines."""
+    day = utc_date("arrived_at")
+    last = entry_lines(spark, tables_dir).agg(F.max(day)).first()[0]
+    lines = entries_of(spark, tables_dir, ["arrived_at"])
+    recent = day > F.date_sub(F.lit(last), 7)
+    return materialize(backtest_neighbors(lines.where(~recent), lines.where(recent)), "backtest")

@@ -25,6 +25,7 @@ from tandem.operators.association import (
 from tandem.operators.collocation import avoiding_pairs, g2_collocations, scored_pairs, top_targets
 from tandem.operators.quality import lateness_report, pair_lines_quality
 from tandem.operators.significance import with_q_values, with_score_intervals
+from tandem.operators.spelling import clean_pairs
 from tandem.operators.trends import trending_pairs
 from tandem.session import materialize, new_path
 from tandem.sources.lines import malformed_pairs, parse_pairs
@@ -317,3 +318,15 @@ def collocation_score_intervals(spark: SparkSession, tables_dir: str) -> DataFra
     """The G2 collocations with the range that their scores have when the lines are drawn anew."""
     scored = scored_pairs(pairs_of(spark, tables_dir), split_hot=True)
     return with_score_intervals(scored).select("source", "target", "score", "score_low", "score_high")
+
+
+PAIR_CLEANING_SQL = PAIRS_SQL + """,
+once AS (SELECT DISTINCT ON (line_id) source, target FROM pairs),
+tokens AS (SELECT token, count(*) AS occurrences FROM (SELECT source AS token FROM once UNION ALL SELECT target FROM once) GROUP BY token)
+SELECT token, first_value(token) OVER (PARTITION BY nfc_normalize(lower(nfc_normalize(token))) ORDER BY occurrences DESC, token) AS main_token,
+       occurrences FROM tokens"""
+
+
+def pair_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line once and each word in one spelling: writes the cleaned pairs, and returns the spelling of every token."""
+    return clean_pairs(pairs_of(spark, tables_dir, ["line_id"])).spellings
