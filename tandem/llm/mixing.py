@@ -1,6 +1,6 @@
 """Mixing text sources to target weights.
 
-The words of each source are laid end to end and cut into blocks of fixed length.  Output shards draw
+The words of each source are laid end to end and cut into blocks of a fixed length for each source.  Output shards draw
 how many blocks they take from each source by a multinomial over what is left of the sources' targets,
 so every shard is a fair sample and the totals come out exact.  The n-th draw from a source takes the
 block that a keyed pseudorandom permutation of its block numbers puts at place n: no block is taken a
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from tandem.llm.words import keyed_texts, same_rows, tokens_of
 from tandem.session import materialize
 
-#: Words in a block, blocks in a shard, and shards whose blocks are drawn together first.
+#: Words in a block, blocks in a shard, and shards whose blocks are drawn together first.  A source of few words has shorter
+#: blocks, so that it has at least ``BLOCKS`` of them and comes as near to its target as others.
 BLOCK = 128
+BLOCKS = 64
 SHARD = 1 << 14
 GROUP = 1 << 10
 #: Words that are laid out in one task; larger sources are cut into stretches of about this size.
@@ -165,22 +167,23 @@ def mix(
     rows = sorted(rows, key=lambda r: (r["source"] is None, r["source"]))
     sizes = [r["size"] for r in rows]
     goals = targets(sizes, weights, share, most) if sum(sizes) else [0.0] * len(sizes)
-    blocks = [-(-size // BLOCK) for size in sizes]
+    lengths = [max(1, min(BLOCK, size // BLOCKS)) for size in sizes]
+    blocks = [-(-size // length) for size, length in zip(sizes, lengths)]
     quotas = [round(goal * n / size) if size else 0 for goal, n, size in zip(goals, blocks, sizes)]
     plan = [
-        (r["source"], i, r["size"], float(goals[i]), blocks[i], max(1, r["size"] // STRETCH)) for i, r in enumerate(rows)
+        (r["source"], i, r["size"], float(goals[i]), blocks[i], lengths[i], max(1, r["size"] // STRETCH)) for i, r in enumerate(rows)
     ]
-    sources = spark.createDataFrame(plan, "of string, number int, source_size long, target double, blocks long, stretches long")
+    sources = spark.createDataFrame(plan, "of string, number int, source_size long, target double, blocks long, block_words long, stretches long")
     laid = materialize(_laid_out(sized, sources), "laid-out-documents")
 
-    end = F.col("start") + F.col("size")
-    block = F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK)))
-    first = F.greatest(F.col("start"), F.col("block") * BLOCK)
+    end, words = F.col("start") + F.col("size"), F.col("block_words")
+    block = F.explode(F.sequence(F.floor(F.col("start") / words), F.floor((end - 1) / words)))
+    first = F.greatest(F.col("start"), F.col("block") * words)
     in_blocks = (
-        laid.where("size > 0").select("number", "source", "doc_id", "text_key", "start", "size", block.alias("block"))
+        laid.where("size > 0").select("number", "source", "doc_id", "text_key", "start", "size", "block_words", block.alias("block"))
         .select(
             "number", "block", "source", "doc_id", "text_key", (first - F.col("start") + 1).alias("first"),
-            (F.least(end, (F.col("block") + 1) * BLOCK) - first).alias("n_words"),
+            (F.least(end, (F.col("block") + 1) * words) - first).alias("n_words"),
         )
     )
 
