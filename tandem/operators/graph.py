@@ -3,7 +3,7 @@
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
 which need O(log^2 n) rounds rather than one per unit of graph diameter.
-PageRank is plain power iteration.  Every few rounds the intermediate table
+PageRank is power iteration, or a faster relative of it for mutual edges.  Every few rounds the intermediate table
 is written to the shared folder, so lineage stays short and a lost executor
 costs at most those rounds.
 """
@@ -82,11 +82,17 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 300,
     rounds_per_write: int = 10,
+    mutual: bool = False,
 ) -> DataFrame:
     """``token, rank`` solving ``r(v) = (1-d)/V + d * sum_a r(a) w(a,v) / W(a)``.
 
-    Every node must have out-edges.  Iterates until the L1 change over
-    ``rounds_per_write`` rounds falls below ``tol``; ranks sum to 1.
+    Every node must have out-edges.  Iterates until the ranks are at most
+    ``tol`` (L1) from the solution; they sum to 1.
+
+    Pass ``mutual=True`` if every edge weighs the same both ways, as counts of
+    neighbours do.  All eigenvalues of such a walk are real, so Chebyshev's
+    semi-iteration applies: each round also draws on the ranks of the round
+    before the last, which takes about a third of the rounds.
     """
     out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_W"))
     norm = materialize(
@@ -99,31 +105,32 @@ def pagerank(
     nodes = materialize(nodes, "pagerank-nodes")
     n = nodes.count()
     teleport = (1.0 - damping) / n
+    # A row without p leads from each node to itself and carries what it keeps from earlier rounds.
+    steps = norm.unionByName(nodes.select(F.col("token").alias("a"), F.col("token").alias("b"), F.lit(None).cast("double").alias("p")))
     # Start from the walk's in-weight shares, which is already close to the
     # answer on graphs whose edges run both ways, such as co-occurrence.
     in_weight = edges.groupBy(F.col(dst).alias("token")).agg(F.sum(weight).alias("_in"))
     total_weight = edges.agg(F.sum(weight)).scalar()
+    start = F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) / total_weight
     ranks = materialize(
-        nodes.join(in_weight, "token", "left").select(
-            "token",
-            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) / total_weight).alias("rank"),
-        ),
+        nodes.join(in_weight, "token", "left").select("token", start.alias("rank"), F.lit(0.0).alias("before")),
         "pagerank-start",
     )
-    done = 0
-    while done < max_iter:
-        prev = ranks
-        for _ in range(rounds_per_write):
-            # Every node receives the teleport share, also one without in-edges.
-            shares = norm.join(ranks.withColumnRenamed("token", "a"), "a").select(
-                F.col("b").alias("token"), (F.lit(damping) * F.col("rank") * F.col("p")).alias("_c")
-            ).unionByName(nodes.select("token", F.lit(teleport).alias("_c")))
-            ranks = shares.groupBy("token").agg(F.sum("_c").alias("rank"))
-        ranks = materialize(ranks, "pagerank-ranks")
-        done += rounds_per_write
-        delta = ranks.join(prev.withColumnRenamed("rank", "_r"), "token").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_r")))
-        ).first()[0]
-        if delta is None or delta < tol:
-            return ranks
+    relax = 1.0
+    for done in range(1, max_iter + 1):
+        own = F.col("p").isNull()
+        part = F.when(own, relax * teleport + (1 - relax) * F.col("before")).otherwise(relax * damping * F.col("rank") * F.col("p"))
+        ranks = (
+            steps.join(ranks.withColumnRenamed("token", "a"), "a")
+            .select(F.col("b").alias("token"), part.alias("_part"), F.when(own, F.col("rank")).alias("_last"))
+            .groupBy("token")
+            .agg(F.sum("_part").alias("rank"), F.max("_last").alias("before"))
+        )
+        if mutual:
+            relax = 1 / (1 - damping**2 * (relax / 4 if done > 1 else 1 / 2))
+        if done % rounds_per_write == 0:
+            ranks = materialize(ranks, "pagerank-ranks")
+            change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0]
+            if change is None or change * damping / (1 - damping) < tol:
+                return ranks.select("token", "rank")
     raise RuntimeError(f"ranks did not converge in {max_iter} rounds")

@@ -1,10 +1,11 @@
 """Keeping a stored table of pair counts current, one arrival day at a time.
 
-The stored table is versioned: merging day ``d`` reads the version of the last
-merged day before ``d``, adds day ``d``'s counts by (source, target) and writes
-version ``d``.  Re-running a day rebuilds the same version from the same
-inputs, so nothing is counted twice; a stopped run resumes at the first day
-without a complete version.
+Each day's counts are a version of their own, so merging a day writes that day
+only, and merging it again replaces it: nothing is counted twice.  A stopped run
+resumes at the first day that is missing.  So that readers need not add up every
+day there ever was, all but the newest days are folded into one table now and
+then.  Folding writes a new table and names the day it reaches; readers add the
+days after it.
 """
 
 from __future__ import annotations
@@ -18,19 +19,51 @@ from pyspark.sql import functions as F
 from tandem.functions.timeparts import utc_date
 from tandem.operators.association import pair_counts
 from tandem.session import new_path
-from tandem.sources.versioned import read_version, versions, write_version
+from tandem.sources.versioned import read_version, read_versions, versions, write_version
+
+#: Days that readers add up before they are folded.
+FOLD_AFTER = 7
+_COUNTS = ["source", "target", "pair_count"]
+# Versions of the folded table: its number, then the last day in it as YYYYMMDD.
+_DAY_DIGITS = 10**8
 
 
 def _day_number(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def merge_counts(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Upsert ``delta`` counts into ``stored`` counts by (source, target)."""
-    if stored is None:
-        return delta
-    both = stored.unionByName(delta)
-    return both.groupBy("source", "target").agg(F.sum("pair_count").cast("bigint").alias("pair_count"))
+def _days_table(table: str) -> str:
+    return posixpath.join(table, "days")
+
+
+def _folded_table(table: str) -> str:
+    return posixpath.join(table, "folded")
+
+
+def _last_fold(spark: SparkSession, table: str) -> tuple[int, int]:
+    """The number of the newest folded table and the last day in it; zeros if there is none."""
+    found = versions(spark, _folded_table(table))
+    return divmod(found[-1], _DAY_DIGITS) if found else (0, 0)
+
+
+def _counts_upto(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Stored counts of all days to ``upto`` (default all), from the folded table if it reaches no further."""
+    number, folded = _last_fold(spark, table)
+    if upto is not None and folded > upto:
+        folded = 0
+    days = [v for v in versions(spark, _days_table(table)) if v > folded and (upto is None or v <= upto)]
+    counts = spark.createDataFrame([], "source string, target string, pair_count bigint")
+    if days:
+        counts = read_versions(spark, _days_table(table), days).select(*_COUNTS)
+    if folded:
+        counts = counts.unionByName(read_version(spark, _folded_table(table), number * _DAY_DIGITS + folded))
+    return counts.groupBy("source", "target").agg(F.sum("pair_count").alias("pair_count"))
+
+
+def fold_days(spark: SparkSession, table: str, upto: int) -> None:
+    """Write one table with the counts of all days to ``upto`` (YYYYMMDD; 0 for none)."""
+    number, _ = _last_fold(spark, table)
+    write_version(_counts_upto(spark, table, upto), _folded_table(table), (number + 1) * _DAY_DIGITS + upto)
 
 
 def day_pairs(pairs: DataFrame, day: dt.date) -> DataFrame:
@@ -41,7 +74,7 @@ def day_pairs(pairs: DataFrame, day: dt.date) -> DataFrame:
 
 
 def merge_day(spark: SparkSession, pairs: DataFrame, table: str, day: dt.date, delta: DataFrame | None = None) -> None:
-    """Merge the pairs that arrived on UTC ``day`` into the stored table.
+    """Store the counts of the pairs that arrived on UTC ``day``, in place of any stored before.
 
     ``delta`` may carry that day's counts precomputed; otherwise they are
     counted from ``pairs``.
@@ -49,34 +82,24 @@ def merge_day(spark: SparkSession, pairs: DataFrame, table: str, day: dt.date, d
     number = _day_number(day)
     if delta is None:
         delta = pair_counts(day_pairs(pairs, day))
-    older = [v for v in versions(spark, table) if v < number]
-    stored = read_version(spark, table, older[-1]) if older else None
-    write_version(merge_counts(stored, delta), table, number)
+    if number <= _last_fold(spark, table)[1]:
+        # Readers take this day from the folded table: first let that end before the day.
+        fold_days(spark, table, max((v for v in versions(spark, _days_table(table)) if v < number), default=0))
+    write_version(delta.select(*_COUNTS), _days_table(table), number)
 
 
 def pending_days(spark: SparkSession, pairs: DataFrame, table: str) -> list[dt.date]:
-    """Arrival days to merge, oldest first: those without a version, and any that gained rows since.
-
-    A version holds all pairs up to its day, so it is out of date if its counts no longer add up to as
-    many; every later version is then out of date too.
-    """
+    """Arrival days to merge, oldest first: those not stored, and those that gained rows since."""
     counts = pairs.groupBy(utc_date("arrived_at").alias("d")).count().where("d is not null").orderBy("d").collect()
-    done, upto, total = set(versions(spark, table)), {}, 0
-    for day, n in counts:
-        total += n
-        upto[day] = total
-    days = list(upto)
-    merged = [day for day in days if _day_number(day) in done]
-    while merged:
-        stored = read_version(spark, table, _day_number(merged[-1])).agg(F.sum("pair_count")).first()[0] or 0
-        if stored == upto[merged[-1]]:
-            break
-        merged.pop()
-    return days[days.index(merged[-1]) + 1 :] if merged else days
+    done, stored = versions(spark, _days_table(table)), {}
+    if done:
+        days = read_versions(spark, _days_table(table), done)
+        stored = dict(days.groupBy("version").agg(F.sum("pair_count")).collect())
+    return [day for day, n in counts if stored.get(_day_number(day)) != n]
 
 
 def run_incremental(spark: SparkSession, pairs: DataFrame, table: str) -> DataFrame:
-    """Merge every pending day in order and return the current stored counts.
+    """Merge every pending day in order and return the current counts.
 
     The pending days' counts are taken in one scan, written partitioned by
     day, and each merge then reads only its own day's partition.
@@ -86,15 +109,15 @@ def run_incremental(spark: SparkSession, pairs: DataFrame, table: str) -> DataFr
         first = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
         pending = pairs.where(F.col("arrived_at") >= F.lit(first)).withColumn("day", utc_date("arrived_at"))
         deltas_path = new_path(spark, "daily-deltas")
-        pair_counts(pending, by=["day"]).write.partitionBy("day").parquet(deltas_path)
+        pair_counts(pending.where(F.col("day").isin(days)), by=["day"]).write.partitionBy("day").parquet(deltas_path)
         deltas = spark.read.parquet(deltas_path)
         for day in days:
-            delta = deltas.where(F.col("day") == F.lit(day)).drop("day")
-            merge_day(spark, pairs, table, day, delta)
-    current = read_version(spark, table)
-    if current is None:
-        return spark.createDataFrame([], "source string, target string, pair_count bigint")
-    return current
+            merge_day(spark, pairs, table, day, deltas.where(F.col("day") == F.lit(day)))
+    _, folded = _last_fold(spark, table)
+    recent = [v for v in versions(spark, _days_table(table)) if v > folded]
+    if len(recent) > FOLD_AFTER:
+        fold_days(spark, table, recent[-2])  # the newest day may not be over yet
+    return _counts_upto(spark, table)
 
 
 def stored_table_path(base: str) -> str:

@@ -129,6 +129,13 @@ def read_version(spark: SparkSession, table: str, version: int | None = None, sc
     return reader.parquet(attempts[-1])
 
 
+def read_versions(spark: SparkSession, table: str, numbers: Sequence[int]) -> DataFrame:
+    """The newest complete attempts of several versions as one table, with the column ``version``."""
+    folders = (_fs(spark, posixpath.join(table, f"version={n}"))[1] for n in numbers)
+    paths = [_complete_attempts(spark, folder)[-1] for folder in folders]
+    return spark.read.option("basePath", table).parquet(*paths).drop("attempt")
+
+
 def previous_version(spark: SparkSession, table: str, before: int) -> int | None:
     """The newest complete version older than ``before``."""
     older = [v for v in versions(spark, table) if v < before]

@@ -21,6 +21,7 @@ from tandem.operators.phrases import merge_phrases, phrase_counts
 from tandem.operators.sketches import approx_distinct_pairs, distinct_neighbors, heavy_pairs, score_quantiles
 from tandem.sources.lines import parse_pairs
 from tandem.sources.tables import PAIR_LINES_SCHEMA
+from tandem.sources.versioned import versions
 
 
 def union_find(edges):
@@ -73,6 +74,21 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[n] - exact[idx[n]]) < 1e-9
 
 
+def test_pagerank_of_mutual_edges_takes_fewer_rounds(spark):
+    rng = random.Random(5)
+    weights = {}
+    for i in range(60):  # a chain with some shortcuts, self pairs and a second, separate part
+        for j in {i, (i + 1) % 60 if i != 39 else 0, rng.randrange(40) if i < 40 else i}:
+            weights[i, j] = weights[j, i] = float(rng.randrange(1, 9))
+    df = spark.createDataFrame([(f"n{a}", f"n{b}", w) for (a, b), w in weights.items()], "a string, b string, w double")
+    m = np.zeros((60, 60))
+    for (a, b), w in weights.items():
+        m[b, a] = w
+    exact = np.linalg.solve(np.eye(60) - 0.85 * m / m.sum(axis=0), np.full(60, 0.15 / 60))
+    got = {r.token: r.rank for r in pagerank(df, mutual=True, max_iter=60).collect()}
+    assert len(got) == 60 and max(abs(got[f"n{i}"] - exact[i]) for i in range(60)) < 1e-9
+
+
 def lines_df(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id long, value string")
 
@@ -147,15 +163,38 @@ def test_incremental_counts_idempotent_and_resumable(spark, scratch):
         if len(f) >= 2:
             exp[(f[0], f[1])] += 1
     assert final == dict(exp)
-    # A merged day gains rows later: it and the days after it are merged again.
+    # A merged day gains rows later: only that day is merged again.
     late = spark.createDataFrame([("a", "b", pair_rows()[1][4])] * 3, "source string, target string, arrived_at timestamp")
     grown = pairs.select("source", "target", "arrived_at").unionByName(late)
-    assert pending_days(spark, grown, table) == days[1:]
+    assert pending_days(spark, grown, table) == [days[1]]
     again = {(r.source, r.target): r.pair_count for r in run_incremental(spark, grown, table).collect()}
     assert again == {**exp, ("a", "b"): exp[("a", "b")] + 3}
     assert pending_days(spark, grown, table) == []
 
 
+def test_incremental_counts_fold_old_days(spark, scratch):
+    def pairs_upto(last):
+        return parse_pairs(spark.createDataFrame([r for r in rows if r[4] < start + dt.timedelta(days=last)], PAIR_LINES_SCHEMA), ["arrived_at"])
+
+    def expected(rows):
+        fields = [r[5].rstrip(" ").split(" ") for r in rows]
+        return dict(Counter(tuple(f[:2]) for f in fields if len(f) >= 2))
+
+    def found(pairs):
+        return {(r.source, r.target): r.pair_count for r in run_incremental(spark, pairs, table).collect()}
+
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows, table = pair_rows(n_days=12), os.path.join(scratch, "folding")
+    assert found(pairs_upto(10)) == expected([r for r in rows if r[4] < start + dt.timedelta(days=10)])
+    assert versions(spark, os.path.join(table, "folded")) == [1_20260309]  # all but the newest day
+    assert found(pairs_upto(12)) == expected(rows)
+    # A folded day gains a row; so does the first day, before which there is nothing to fold.
+    for number, day in ((2, 4), (3, 0)):
+        rows.append((100 + day, "f", 0, None, start + dt.timedelta(days=day, hours=1), "late one"))
+        assert found(pairs_upto(12)) == expected(rows)
+        assert versions(spark, os.path.join(table, "folded"))[-1] // 10**8 >= number
+
+
 def python_merge(docs, passes, min_support, min_llr):
     """Brute-force phrase merging over Python lists."""
     for _ in range(passes):
