@@ -25,6 +25,7 @@ from tandem.llm.decontamination import term_counts
 #: Wording of each license's usual notices; the folder license_texts has the licenses themselves.
 NOTICES = [
     ("agpl", "licensed under the GNU Affero General Public License"),
+    ("agpl", "under the terms of the GNU Affero General Public License"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("apache-2", "you may not use this file except in compliance with the License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -34,9 +35,11 @@ NOTICES = [
     ("cc0", "CC0 1.0 Universal"),
     ("epl", "terms of the Eclipse Public License 2.0"),
     ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("isc", "Released under the ISC license"),
     ("lgpl", "licensed under the GNU Lesser General Public License"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("lgpl", "under the terms of the GNU Library General Public License"),
     ("mit", "Released under the MIT license"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl", "terms of the Mozilla Public License, v. 2.0"),
@@ -50,6 +53,9 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
+#: Notices of these licenses share nearly all words; the one after "GNU" tells them apart.
+AFTER_GNU = {b"affero": "agpl", b"general": "gpl", b"lesser": "lgpl", b"library": "lgpl"}
+
 #: Share of a notice's words that a block must hold, and words in half of the shortest blocks.
 CONTAINED = 0.9
 HALF = 16
@@ -129,6 +135,12 @@ def indexes_by_half(notices: list[tuple[str, str]], counts: dict[bytes, int]) ->
     return {half: NoticeIndex(group, counts) for half, group in groups.items()}
 
 
+def names_another(label: str, block: list[bytes]) -> bool:
+    """Whether ``label`` is one of the GNU licenses, and ``block`` only names others of them."""
+    named = {AFTER_GNU.get(following) for word, following in zip(block, block[1:]) if word == b"gnu"} - {None}
+    return label in AFTER_GNU.values() and bool(named) and label not in named
+
+
 def contained_licenses(words: list[bytes], indexes: dict[int, NoticeIndex]) -> dict[str, float]:
     """The licenses with a notice in some block of ``words``, each with the largest share of words found."""
     contained: dict[str, float] = {}
@@ -136,8 +148,10 @@ def contained_licenses(words: list[bytes], indexes: dict[int, NoticeIndex]) -> d
         if not index.contained(words):
             continue  # what the whole text does not hold, no block does
         for start in range(0, max(len(words) - half, 1), half):
-            for label, share in index.contained(words[start : start + 2 * half]).items():
-                contained[label] = max(share, contained.get(label, 0.0))
+            block = words[start : start + 2 * half]
+            for label, share in index.contained(block).items():
+                if not names_another(label, block):
+                    contained[label] = max(share, contained.get(label, 0.0))
     return contained
 
 
@@ -160,8 +174,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     licenses whose notices some block contains, and ``score`` is the largest share of a notice found (1
     with a phrase, 0 with nothing).  Lists are sorted, without repeats in ``named`` and ``labels``.  Null
     and empty texts have no words and no licenses.  Repeated rows each get their row.  ``notices`` are
-    ``NOTICES`` and the full texts of common licenses unless given.  A license whose notice holds all words
-    of another's, as the Lesser GPL's does of the GPL's, has both labels.
+    ``NOTICES`` and the full texts of common licenses unless given.  A block that
+    names only one of the GPL, the Lesser GPL and the Affero GPL has no label of the others, whose notices read nearly alike.
     """
     notices = NOTICES + full_texts() if notices is None else notices
     vocabulary = sorted({w.decode() for _, text in notices for w in words_of(text.encode())})
