@@ -18,6 +18,7 @@ from tandem.operators.collocation import frequency_collocations, g2_collocations
 from tandem.operators.cooccurrence import (
     cooccurrence_counts,
     llr_indicators,
+    neighbor_counts,
     neighbor_lists,
     top_neighbors,
     window_pairs,
@@ -143,8 +144,7 @@ FROM scored WHERE k >= 2 AND g2 >= 1.0 QUALIFY rank <= 5"""
 
 def cooccur_llr_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per child, the neighbours most significant by G2 rather than by count."""
-    counts = cooccurrence_counts(window_pairs(entries_of(spark, tables_dir), n=1))
-    return llr_indicators(counts, split_hot=True)
+    return llr_indicators(neighbor_counts(entries_of(spark, tables_dir)), split_hot=True)
 
 
 ENTRY_LINES_QUALITY_REPORT_SQL = r"""
