@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandem.operators.adjacency import adjacent_pairs
-from tandem.operators.cooccurrence import cooccurrence_counts, llr_indicators, top_neighbors_of_counts, window_pairs
+from tandem.operators.cooccurrence import llr_indicators, neighbor_counts, top_neighbors_of_counts
 from tandem.session import materialize
 
 
@@ -21,8 +21,10 @@ def backtest_neighbors(training: DataFrame, test: DataFrame, windows: Sequence[i
     trials = adjacent_pairs(test, "children").groupBy(F.col("source").alias("word"), F.col("target").alias("neighbor"))
     trials = materialize(trials.agg(F.count("*").alias("trials")), "backtest-trials")
     learned = None
+    # The narrower windows lie within the widest one, so one pass over the lists counts for all.
+    wide = materialize(neighbor_counts(training, n=windows), "backtest-counts")
     for n in windows:
-        counts = materialize(cooccurrence_counts(window_pairs(training, n=n)), "backtest-counts")
+        counts = wide.select("word", "neighbor", F.col(f"score_{n}").alias("score")).where("score > 0")
         for ranking, top in (("count", top_neighbors_of_counts(counts)), ("g2", llr_indicators(counts, split_hot=True))):
             rows = top.select("word", "neighbor", F.lit(n).alias("neighbors"), F.lit(ranking).alias("ranking"))
             learned = rows if learned is None else learned.unionByName(rows)
