@@ -94,6 +94,8 @@ def pagerank(
     semi-iteration applies: each round also draws on the ranks of the round
     before the last, which takes about a third of the rounds.
     """
+    # Read four times below; counting them anew each time can take longer than all rounds.
+    edges = materialize(edges.select(src, dst, weight), "pagerank-weights")
     out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_W"))
     norm = materialize(
         edges.join(out_weight, src).select(

@@ -93,6 +93,19 @@ def lines_df(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id long, value string")
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "a string, b string, w double")
+    ranks = pagerank(edges.mapInPandas(counted, edges.schema), mutual=True).collect()
+    assert {r.token: round(r["rank"], 6) for r in ranks} == {"a": 0.5, "b": 0.5} and computed.value == 2
+
+
 def test_approx_distinct_within_bound(spark):
     rng = random.Random(3)
     values = [f"w{rng.randrange(3000)} w{rng.randrange(3000)}" for _ in range(20000)]
