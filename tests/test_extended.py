@@ -17,7 +17,7 @@ from tandem.operators.embeddings import cosine, random_index_vectors
 from tandem.operators.graph import connected_components, pagerank
 from tandem.operators.incremental import merge_day, pending_days, run_incremental
 from tandem.operators.learning import battle_features, score_battles, train_outcome_model
-from tandem.operators.phrases import merge_phrases, phrase_counts
+from tandem.operators.phrases import merge_pass, merge_phrases, phrase_counts
 from tandem.operators.sketches import approx_distinct_pairs, distinct_neighbors, heavy_pairs, score_quantiles
 from tandem.sources.lines import parse_pairs
 from tandem.sources.tables import PAIR_LINES_SCHEMA
@@ -257,6 +257,19 @@ def test_phrase_merging_matches_brute_force(spark):
     assert phrases.get("new york city hall") == 4
 
 
+def test_changes_of_a_merge_pass_keep_pair_counts_current(spark):
+    rng = random.Random(8)
+    docs = [[rng.choice("abcd") for _ in range(rng.randrange(15))] for _ in range(40)]
+    strong = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "c")], "source string, target string")
+    rows = merge_pass(spark.createDataFrame(list(enumerate(docs)), "doc_id long, tokens array<string>"), strong).collect()
+    pairs = lambda texts: Counter(pair for text in texts for pair in zip(text, text[1:]))
+    counts = pairs(docs)
+    for source, target, n in (change for r in rows for change in r.changes or []):
+        if source is not None and target is not None:
+            counts[source, target] += n
+    assert {pair: n for pair, n in counts.items() if n} == pairs(r.tokens for r in rows)
+
+
 def test_phrases_grow_until_no_strong_pair_is_left(spark):
     rng = random.Random(3)
     long = "the house at the end of our road".split()
