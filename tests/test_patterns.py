@@ -12,6 +12,7 @@ from tandem.operators import similarity
 from tandem.operators.itemsets import frequent_sets
 from tandem.operators.sequences import frequent_patterns
 from tandem.plans import networks
+from tandem.session import materialize
 from tests.test_oracles import connect
 
 
@@ -90,6 +91,20 @@ def test_similar_tokens_of_crowded_buckets(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_least_hashes_are_not_shuffled(spark, monkeypatch):
+    """Hundreds of hashes for each token and task would take far more disk than the neighbours themselves."""
+    plans = {}
+
+    def written(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, name)
+
+    monkeypatch.setattr(similarity, "materialize", written)
+    similarity.similar_tokens(spark.createDataFrame([("a", "b")], "word string, neighbor string"))
+    plan = plans["signatures"]
+    assert "min(xxhash64(" in plan and plan.index("Exchange") > plan.rindex("min(xxhash64(")
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
 def test_recall_of_interchangeable_children(spark, data_dir, name):
     tables = os.path.join(data_dir, name)
