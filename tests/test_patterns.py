@@ -7,8 +7,9 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
-from tandem.operators import similarity
+from tandem.operators import itemsets, similarity
 from tandem.operators.itemsets import frequent_sets
 from tandem.operators.sequences import frequent_patterns
 from tandem.plans import networks
@@ -30,6 +31,19 @@ def test_child_sets_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected) and expected
 
 
+def test_child_sets_are_searched_by_all_cores(spark, monkeypatch):
+    searched = []
+
+    def search(**settings):
+        searched.append(settings["numPartitions"])
+        return FPGrowth(**settings)
+
+    monkeypatch.setattr(itemsets, "FPGrowth", search)
+    lists = spark.createDataFrame([(["a", "b", "c"],)] * 40, "children array<string>").coalesce(1)
+    assert frequent_sets(lists).count() == 3
+    assert searched[0] >= spark.sparkContext.defaultParallelism
+
+
 def test_no_child_sets(spark):
     for lists in ([], [([],)], [(["a", "b", "c"],)] * 4):
         assert frequent_sets(spark.createDataFrame(lists, "children array<string>")).count() == 0
