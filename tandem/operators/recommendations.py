@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tandem.session import materialize
 
+#: Candidates are added up in one task for so many owned children, to bound its memory.
+TASK_ROWS = 200_000
+
 
 def recommend(owned: DataFrame, indicators: DataFrame, top: int = 5) -> DataFrame:
     """``parent, child, score, support, rank``: the ``top`` children that each parent lacks.
@@ -14,12 +17,16 @@ def recommend(owned: DataFrame, indicators: DataFrame, top: int = 5) -> DataFram
     ``owned`` holds ``parent, child`` rows, repeats allowed; ``indicators`` holds ``word, neighbor, g2``.
     A neighbour of several of the parent's children scores the exact sum of their G2, and ``support`` is
     their number.  Ties are broken by child ascending.  The parents' distinct children are written first,
-    so that adaptive execution can split the join of a child that very many parents have.
+    so that adaptive execution can split the join of a child that very many parents have.  Candidates seldom repeat
+    within a task, so they are dealt out before they are added up, over tasks whose number grows with the rows.
     """
     owned = materialize(owned.select("parent", "child").distinct(), "owned-children")
+    tasks = max(owned.sparkSession.sparkContext.defaultParallelism, -(-owned.count() // TASK_ROWS))
     candidates = (
         owned.join(indicators, owned["child"] == indicators["word"])
-        .groupBy("parent", F.col("neighbor").alias("child"))
+        .select("parent", F.col("neighbor").alias("child"), "g2")
+        .repartition(tasks, "parent", "child")
+        .groupBy("parent", "child")
         .agg(F.sum(F.col("g2").cast("decimal(28,8)")).alias("score"), F.count(F.lit(1)).alias("support"))
         .join(owned, ["parent", "child"], "left_anti")
     )

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tandem.operators import recommendations
 from tandem.operators.cleaning import merge_repeats, unify_spellings
 from tandem.operators.recommendations import recommend
 from tandem.operators.trends import trending_pairs
@@ -35,6 +36,15 @@ def test_suggestions_leave_out_what_the_parent_has(spark):
     assert recommend(owned, indicators, top=1).count() == 1
 
 
+def test_suggestions_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 10, raising=False)
+    owned = spark.createDataFrame([(f"p{i % 90}", f"c{i}") for i in range(900)], "parent string, child string")
+    indicators = spark.createDataFrame([(f"c{i}", "new", 1.0) for i in range(900)], "word string, neighbor string, g2 double")
+    found = recommend(owned, indicators)
+    assert "REPARTITION_BY_NUM" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 90)" in plan
+    assert sorted((r.parent, r.child, r.score, r.support) for r in found.collect()) == sorted((f"p{i}", "new", 10.0, 10) for i in range(90))
+
+
 def test_only_pairs_whose_share_grew_are_trending(spark):
     day = lambda n: dt.date(2024, 1, n)
     rows = [(day(1), "old", "x")] * 50 + [(day(8), "old", "x")] * 10 + [(day(8), "new", "x")] * 10 + [(day(20), "new", "x")] * 9
